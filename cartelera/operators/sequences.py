@@ -63,3 +63,32 @@ def sessionize(df: DataFrame, keys: list[str], order: list[str], gap_seconds: fl
     return data.withColumn("_session", F.coalesce("_in_bucket_start", "_prior_start")).drop(
         b, "_prev_in", "_prev_bucket_last", "_mark", "_in_bucket_start", "_prior_start"
     )
+
+
+def prior_rows(df: DataFrame, keys: list[str], order: list[str], fields: list[str], n: int,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``_prior``: the key's previous ``n`` rows (oldest first) as structs of ``fields``.
+
+    Within a (key, bucket) the previous rows come from a bounded row frame;
+    the rows before a bucket come from the last ``n`` rows of the key's
+    previous ``n`` non-empty buckets (each holds at least one row), kept in a
+    per-bucket summary of at most ``n`` rows.
+    """
+    ts = order[0]
+    b = "_bkt"
+    item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(f) for f in fields])
+    data = df.withColumn(b, _bucket(F.col(ts), bucket_seconds)).withColumn("_item", item)
+    wb = Window.partitionBy(*keys, b).orderBy(*order)
+    data = data.withColumn("_in", F.collect_list("_item").over(wb.rowsBetween(-n, -1)))
+    tail_rank = F.row_number().over(Window.partitionBy(*keys, b).orderBy(*[F.col(c).desc() for c in order]))
+    tails = (
+        data.withColumn("_r", tail_rank).filter(F.col("_r") <= n)
+        .groupBy(*keys, b).agg(F.collect_list("_item").alias("_tail"))
+        .withColumn("_before", F.collect_list("_tail").over(
+            Window.partitionBy(*keys).orderBy(b).rowsBetween(-n, -1)))
+        .select(*keys, b, F.sort_array(F.flatten("_before")).alias("_before"))
+    )
+    data = data.join(tails, [*keys, b])
+    both = F.concat(F.col("_before"), F.col("_in"))
+    last_n = F.slice(both, F.greatest(F.size(both) - n + 1, F.lit(1)), n)
+    return data.withColumn("_prior", last_n).drop(b, "_item", "_in", "_before")
