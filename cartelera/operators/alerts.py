@@ -132,6 +132,11 @@ def throttle_alerts(redacted: DataFrame) -> DataFrame:
     within partitions, and a streaming scan folds each segment.
     """
     keyed = redacted.withColumn("clave", throttle_key(F.col("workflow"), F.col("nodo")))
+    return throttle_from_keys(keyed)
+
+
+def throttle_from_keys(keyed: DataFrame) -> DataFrame:
+    """The throttle over rows that already carry their ``clave``."""
     segs = sessionize(keyed, ["clave"], THROTTLE_ORDER, COOLDOWN_SECONDS, split_on_equal=True,
                       bucket_seconds=6 * 3600)
     seg_id = F.concat_ws("|", F.col("clave"), F.col("_session.ts").cast("string"),

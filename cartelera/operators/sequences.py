@@ -51,7 +51,9 @@ def sessionize(df: DataFrame, keys: list[str], order: list[str], gap_seconds: fl
     marker = F.when(F.col("_start"), F.struct(*[F.col(c) for c in order]))
     data = data.withColumn("_start", starts).withColumn("_mark", marker)
 
-    upto_here = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A RANGE frame includes tied peers: exact duplicates (equal in every
+    # order column) share one session whatever order the sort gives them.
+    upto_here = wb.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_in_bucket_start", F.max("_mark").over(upto_here))
     heads = (
         data.groupBy(*keys, b).agg(F.max("_mark").alias("_bucket_start"))

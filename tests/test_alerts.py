@@ -92,3 +92,13 @@ def test_incidents_split_on_an_hour(spark):
     thr = alerts.throttle_alerts(alerts.redact_secrets(alerts.parse_error_events(raw)))
     got = sorted((r.inicio, r.n_eventos, r.n_alertas) for r in alerts.error_incidents(thr).collect())
     assert [(n, a) for _, n, a in got] == [(2, 1), (1, 1), (1, 1)]
+
+
+def test_exact_copies_share_a_segment_even_when_cached(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(t0 + dt.timedelta(minutes=m), "w", "n", "1") for m in (0, 0, 30, 90, 90)]
+    red = alerts.redact_secrets(alerts.parse_error_events(_events(spark, rows))).persist()
+    out = alerts.throttle_alerts(red).collect()
+    assert sorted((r.ts, r.silenciado) for r in out) == [
+        (t0, False), (t0, True), (t0 + dt.timedelta(minutes=30), True),
+        (t0 + dt.timedelta(minutes=90), False), (t0 + dt.timedelta(minutes=90), True)]
