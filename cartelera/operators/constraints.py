@@ -88,17 +88,17 @@ WITH e AS (
     CASE WHEN id IS NULL THEN 'id_nulo' END, CASE WHEN id_rep THEN 'id_repetido' END,
     CASE WHEN titulo IS NULL THEN 'titulo_nulo' END, CASE WHEN categoria IS NULL THEN 'categoria_nula' END,
     CASE WHEN link IS NULL THEN 'link_nulo' END, CASE WHEN link_rep THEN 'link_repetido' END,
-    CASE WHEN fuente IS NULL THEN 'fuente_nula' END], x -> x IS NOT NULL) AS violaciones FROM e
+    CASE WHEN fuente IS NULL THEN 'fuente_nula' END], lambda x: x IS NOT NULL) AS violaciones FROM e
   UNION ALL
   SELECT 'queries_log', id, list_filter([
     CASE WHEN id IS NULL THEN 'id_nulo' END, CASE WHEN id_rep THEN 'id_repetido' END,
-    CASE WHEN chat_id IS NULL THEN 'chat_id_nulo' END], x -> x IS NOT NULL) FROM q
+    CASE WHEN chat_id IS NULL THEN 'chat_id_nulo' END], lambda x: x IS NOT NULL) FROM q
   UNION ALL
   SELECT 'errors_log', id, list_filter([
     CASE WHEN id IS NULL THEN 'id_nulo' END, CASE WHEN id_rep THEN 'id_repetido' END,
     CASE WHEN level IS NULL THEN 'level_nulo' END,
     CASE WHEN level IS NOT NULL AND level NOT IN ('INFO', 'WARN', 'ERROR') THEN 'level_invalido' END],
-    x -> x IS NOT NULL) FROM r
+    lambda x: x IS NOT NULL) FROM r
 )
 SELECT tabla, id, violaciones FROM tagged WHERE len(violaciones) > 0
 """
