@@ -266,40 +266,64 @@ def resolve_date_range(context: DataFrame) -> DataFrame:
 
 
 def match_events(context: DataFrame, windows: DataFrame, eventos: DataFrame,
-                 k: int = MATCH_LIMIT) -> DataFrame:
+                 k: int = MATCH_LIMIT, first_days: int = 8, growth: int = 8) -> DataFrame:
     """The earliest ``k`` fitting catalog events of each clear request (maybe none).
 
-    A request without a category joins every event through a wildcard copy of
-    the event rows, so the join stays an equi-join. Bounded windows are also expanded over their
-    UTC days and joined on (categoria, day), which bounds the candidate pairs
-    by the events of those days; open windows join on the category with a
-    range condition. ``row_number() <= k`` plans as a per-request top-k.
+    Exact top-k without pairing every request with every later event of its
+    category. Events are keyed by (category, UTC day); a request without a
+    category joins a wildcard copy of the events, so every join is an
+    equi-join. Each round expands the still-open requests over their next
+    ``span`` days only and keeps the first ``k`` fits (a per-request top-k);
+    a request is settled once it has ``k`` fits or its window (or the
+    catalog) ends, because events of later days come after everything found.
+    Unsettled requests go to the next round with a ``growth`` times longer
+    span. Bounded windows (at most eight days) settle in the first round.
     """
     req = context.filter(F.col("ambiguo") == F.lit(False)).join(windows, "message_id") \
-        .select("message_id", "categoria", "zona", "desde", "hasta")
+        .select("message_id", F.coalesce(F.col("categoria"), F.lit(ANY_CATEGORY)).alias("_cat"), "zona",
+                "desde", "hasta")
     ev_one = eventos.filter(F.col("fecha_iso").isNotNull()).select(
         "link", "fecha_iso", F.col("categoria").alias("_cat"), fold(F.col("ubicacion")).alias("_ubic"),
         F.to_date("fecha_iso").alias("_day"),
     )
     # Each event also appears under the wildcard key a category-less request joins on.
     ev = ev_one.unionByName(ev_one.withColumn("_cat", F.lit(ANY_CATEGORY)))
-    with_cat = req.withColumn("_cat", F.coalesce(F.col("categoria"), F.lit(ANY_CATEGORY)))
-    bounded = with_cat.filter(F.col("hasta").isNotNull()).withColumn(
-        "_day", F.explode(F.sequence(F.to_date("desde"), F.to_date(F.col("hasta") - F.expr("INTERVAL 1 MICROSECOND"))))
-    )
-    open_ = with_cat.filter(F.col("hasta").isNull())
+    last_day = ev_one.agg(F.max("_day")).first()[0]
+    empty = F.array().cast("array<struct<fecha_iso:timestamp,link:string>>")
+    if last_day is None:
+        return req.select("message_id", F.array().cast("array<string>").alias("links"), F.lit(0).alias("n"))
+
+    end_day = F.least(
+        F.coalesce(F.to_date(F.col("hasta") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_day)), F.lit(last_day))
+    todo = req.withColumn("_d0", F.to_date("desde")).withColumn("_dend", end_day)
     fits = (F.col("fecha_iso") >= F.col("desde")) & (
         F.col("hasta").isNull() | (F.col("fecha_iso") < F.col("hasta"))
     ) & (F.col("zona").isNull() | F.col("_ubic").contains(F.col("zona")))
-    cand = bounded.join(ev, ["_cat", "_day"]).filter(fits).select("message_id", "link", "fecha_iso") \
-        .unionByName(open_.join(ev.drop("_day"), "_cat").filter(fits).select("message_id", "link", "fecha_iso"))
-    rn = F.row_number().over(Window.partitionBy("message_id").orderBy("fecha_iso", "link"))
-    top = cand.withColumn("_rn", rn).filter(F.col("_rn") <= k)
-    agg = top.groupBy("message_id").agg(F.sort_array(F.collect_list(F.struct("fecha_iso", "link"))).alias("_m"))
-    return req.select("message_id").join(agg, "message_id", "left").select(
+    settled = []
+    span = first_days
+    while True:
+        upto = F.least(F.date_add("_d0", span - 1), F.col("_dend"))
+        days = todo.filter(F.col("_d0") <= F.col("_dend")).withColumn(
+            "_day", F.explode(F.sequence("_d0", upto)))
+        cand = days.join(ev, ["_cat", "_day"]).filter(fits).select("message_id", "fecha_iso", "link")
+        rn = F.row_number().over(Window.partitionBy("message_id").orderBy("fecha_iso", "link"))
+        top = cand.withColumn("_rn", rn).filter(F.col("_rn") <= k).groupBy("message_id").agg(
+            F.sort_array(F.collect_list(F.struct("fecha_iso", "link"))).alias("_m"))
+        round_ = todo.join(top, "message_id", "left").withColumn("_m", F.coalesce("_m", empty))
+        done = (F.size("_m") >= k) | (F.date_add("_d0", span - 1) >= F.col("_dend"))
+        round_ = round_.withColumn("_done", done).checkpoint()
+        settled.append(round_.filter("_done").select("message_id", "_m"))
+        todo = round_.filter(~F.col("_done")).drop("_m", "_done")
+        if todo.limit(1).count() == 0:
+            break
+        span *= growth
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.select(
         "message_id",
-        F.coalesce(F.transform("_m", lambda x: x["link"]), F.array().cast("array<string>")).alias("links"),
-        F.coalesce(F.size("_m"), F.lit(0)).cast("int").alias("n"),
+        F.transform("_m", lambda x: x["link"]).alias("links"),
+        F.size("_m").cast("int").alias("n"),
     )
 
 

@@ -149,3 +149,38 @@ def test_reply_validation_boundaries(spark):
     df = spark.createDataFrame(rows, schemas.MODEL_REPLIES)
     got = {r.message_id: r.valido for r in chat.validate_llm_output(df).collect()}
     assert got == {1: False, 2: False, 3: False, 4: True}
+
+
+def test_match_equals_brute_force(spark):
+    """Day-window search equals pairing every request with every event (DuckDB)."""
+    import duckdb
+
+    from cartelera.plans import chat as chat_plans
+    from cartelera.sources.tables import read_table
+
+    ctx = chat_plans._context(spark, data_dir())
+    win = chat.resolve_date_range(ctx)
+    ev = read_table(spark, data_dir(), "eventos")
+    got = {r.message_id: list(r.links) for r in chat.match_events(ctx, win, ev).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    req = ctx.filter("NOT ambiguo").join(win, "message_id").select(
+        "message_id", "categoria", "zona", "desde", "hasta").toPandas()
+    events = ev.select("link", "fecha_iso", "categoria",
+                       chat.fold(ev.ubicacion).alias("ubic")).toPandas()
+    con.register("req", req)
+    con.register("ev", events)
+    rows = con.execute("""
+        WITH c AS (
+          SELECT r.message_id, e.link, e.fecha_iso,
+                 row_number() OVER (PARTITION BY r.message_id ORDER BY e.fecha_iso, e.link) AS rn
+          FROM req r JOIN ev e
+            ON (r.categoria IS NULL OR e.categoria = r.categoria)
+           AND e.fecha_iso >= r.desde AND (r.hasta IS NULL OR e.fecha_iso < r.hasta)
+           AND (r.zona IS NULL OR contains(e.ubic, r.zona))
+        )
+        SELECT r.message_id, coalesce(list(c.link ORDER BY c.rn) FILTER (WHERE c.link IS NOT NULL), [])
+        FROM req r LEFT JOIN c ON c.message_id = r.message_id AND c.rn <= 10 GROUP BY r.message_id
+    """).fetchall()
+    expected = {mid: list(links) for mid, links in rows}
+    assert got == expected
