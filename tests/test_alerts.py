@@ -102,3 +102,26 @@ def test_exact_copies_share_a_segment_even_when_cached(spark):
     assert sorted((r.ts, r.silenciado) for r in out) == [
         (t0, False), (t0, True), (t0 + dt.timedelta(minutes=30), True),
         (t0 + dt.timedelta(minutes=90), False), (t0 + dt.timedelta(minutes=90), True)]
+
+
+def test_throttle_chains_a_hot_key_across_partitions(spark):
+    """A key that never pauses an hour, spread over many range partitions, equals the sequential fold."""
+    import random
+
+    rnd = random.Random(7)
+    t0 = dt.datetime(2024, 1, 1)
+    secs, s = [], 0
+    for _ in range(600):
+        s += rnd.choice([1, 60, 600, 1800, 3599, 3600, 0])
+        secs.append(s)
+    rows = [(t0 + dt.timedelta(seconds=x), "w", "n", str(i % 50)) for i, x in enumerate(secs)]
+    rows += [(t0 + dt.timedelta(seconds=x), "other", "n", "1") for x in secs[::7]]
+    red = alerts.redact_secrets(alerts.parse_error_events(_events(spark, rows)))
+    keyed = red.withColumn("clave", alerts.throttle_key(red.workflow, red.nodo))
+    got = alerts.throttle_from_keys(keyed, partitions=16).toPandas()
+    expected = _brute_force(keyed.toPandas())
+    got_rows = sorted(
+        ((r.clave, r.ts, r.execution_id, r.mensaje_limpio, r.silenciado,
+          None if pd.isna(r.minutos_restantes) else int(r.minutos_restantes))
+         for r in got.itertuples()), key=repr)
+    assert got_rows == expected
