@@ -137,17 +137,22 @@ def kpi_resumen(log: DataFrame) -> DataFrame:
 
 
 def kpi_errores_24h(errors: DataFrame, log: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Errors of the trailing 24 h by level, interactions then, and their ratio."""
-    err = trailing_window(errors, now).agg(
-        F.count(F.lit(1)).alias("total_errores_24h"),
-        _count_if(F.col("level") == "ERROR").alias("errores_criticos"),
-        _count_if(F.col("level") == "WARN").alias("advertencias"),
+    """Errors of the trailing 24 h by level, interactions then, and their ratio.
+
+    Both windows are scanned once as one tagged union and reduced by a single
+    global aggregate; level counts are NULL when there are no error rows.
+    """
+    err = trailing_window(errors, now).select(F.lit(True).alias("_e"), "level")
+    inter = trailing_window(non_commands(log), now).select(
+        F.lit(False).alias("_e"), F.lit(None).cast("string").alias("level"))
+    e = F.col("_e")
+    agg = err.unionByName(inter).agg(
+        F.count(F.when(e, 1)).alias("total_errores_24h"),
+        F.sum(F.when(e, F.when(F.col("level") == "ERROR", 1).otherwise(0))).cast("long").alias("errores_criticos"),
+        F.sum(F.when(e, F.when(F.col("level") == "WARN", 1).otherwise(0))).cast("long").alias("advertencias"),
+        F.count(F.when(~e, 1)).alias("total_interacciones_24h"),
     )
-    inter = trailing_window(non_commands(log), now).agg(
-        F.count(F.lit(1)).alias("total_interacciones_24h")
-    )
-    # Two one-row aggregates: the cross join is a single-row broadcast.
-    return err.crossJoin(inter).select(
+    return agg.select(
         "total_errores_24h",
         "errores_criticos",
         "advertencias",
