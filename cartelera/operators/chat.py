@@ -79,8 +79,13 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 def debounce_messages(valid: DataFrame, gap_seconds: int = BUFFER_SECONDS) -> DataFrame:
     """Merge each chat's messages typed at most ``gap_seconds`` apart into one request."""
     s = sessionize(valid, ["chat_id"], ["ts", "message_id"], gap_seconds, split_on_equal=False)
+    return merge_sessions(s)
+
+
+def merge_sessions(sessionized: DataFrame) -> DataFrame:
+    """One request per (chat, session): texts joined in order, last message's id and time."""
     item = F.struct("ts", "message_id", "text")
-    merged = s.groupBy("chat_id", "_session").agg(
+    merged = sessionized.groupBy("chat_id", "_session").agg(
         F.sort_array(F.collect_list(item)).alias("_items"), F.max(item).alias("_last")
     )
     first_text = F.col("_items")[0]["text"]
