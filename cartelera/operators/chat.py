@@ -34,6 +34,7 @@ NO_RESULTS = "No encontré eventos para esa búsqueda. ¿Probamos con otra categ
 MISSING_FIELD = "Ver en el link"
 ALL_CATEGORIES = "todas las categorías"
 ANY_CATEGORY = "\u0000*"
+ANY_ZONE = "\u0000*"
 
 # Canned replies of the three bot commands.
 COMMAND_REPLIES = {
@@ -270,14 +271,39 @@ def resolve_date_range(context: DataFrame) -> DataFrame:
     return clear.select("message_id", desde.alias("desde"), hasta.alias("hasta"))
 
 
+def _event_keys(ev_one: DataFrame, zonas: DataFrame) -> DataFrame:
+    """Event rows keyed by (category, district, day), with wildcard copies.
+
+    Every event appears under its category and under the any-category key,
+    each once with the any-district key and once per requested district its
+    folded venue contains. Containment is found by an equi-join of the
+    venue's substrings (only of the lengths the districts have) to the
+    districts, so no event is paired with every district.
+    """
+    lengths = sorted({r[0] for r in zonas.select(F.length("_zona")).distinct().collect() if r[0]})
+    keyed = ev_one.withColumn("_zona", F.lit(ANY_ZONE))
+    if lengths:
+        u = F.col("_ubic")
+
+        def of_length(n: int) -> Column:
+            starts = F.sequence(F.lit(1), F.length(u) - n + 1)
+            return F.when(F.length(u) >= n, F.transform(starts, lambda p: F.substr(u, p, F.lit(n)))) \
+                .otherwise(F.array().cast("array<string>"))
+
+        subs = F.flatten(F.array(*[of_length(n) for n in lengths]))
+        contained = ev_one.withColumn("_zona", F.explode(F.array_distinct(subs))).join(zonas, "_zona", "left_semi")
+        keyed = keyed.unionByName(contained)
+    return keyed.unionByName(keyed.withColumn("_cat", F.lit(ANY_CATEGORY)))
+
+
 def match_events(context: DataFrame, windows: DataFrame, eventos: DataFrame,
                  k: int = MATCH_LIMIT, first_days: int = 8, growth: int = 8) -> DataFrame:
     """The earliest ``k`` fitting catalog events of each clear request (maybe none).
 
     Exact top-k without pairing every request with every later event of its
-    category. Events are keyed by (category, UTC day); a request without a
-    category joins a wildcard copy of the events, so every join is an
-    equi-join. Each round expands the still-open requests over their next
+    category. Events are keyed by (category, district, UTC day); a request
+    without a category or district joins wildcard copies of the events, so
+    every join is an equi-join and only fitting events are candidates. Each round expands the still-open requests over their next
     ``span`` days only and keeps the first ``k`` fits (a per-request top-k);
     a request is settled once it has ``k`` fits or its window (or the
     catalog) ends, because events of later days come after everything found.
@@ -285,32 +311,30 @@ def match_events(context: DataFrame, windows: DataFrame, eventos: DataFrame,
     span. Bounded windows (at most eight days) settle in the first round.
     """
     req = context.filter(F.col("ambiguo") == F.lit(False)).join(windows, "message_id") \
-        .select("message_id", F.coalesce(F.col("categoria"), F.lit(ANY_CATEGORY)).alias("_cat"), "zona",
-                "desde", "hasta")
+        .select("message_id", F.coalesce(F.col("categoria"), F.lit(ANY_CATEGORY)).alias("_cat"),
+                F.coalesce(F.col("zona"), F.lit(ANY_ZONE)).alias("_zona"), "desde", "hasta")
     ev_one = eventos.filter(F.col("fecha_iso").isNotNull()).select(
         "link", "fecha_iso", F.col("categoria").alias("_cat"), fold(F.col("ubicacion")).alias("_ubic"),
         F.to_date("fecha_iso").alias("_day"),
     )
-    # Each event also appears under the wildcard key a category-less request joins on.
-    ev = ev_one.unionByName(ev_one.withColumn("_cat", F.lit(ANY_CATEGORY)))
     last_day = ev_one.agg(F.max("_day")).first()[0]
     empty = F.array().cast("array<struct<fecha_iso:timestamp,link:string>>")
     if last_day is None:
         return req.select("message_id", F.array().cast("array<string>").alias("links"), F.lit(0).alias("n"))
+    ev = _event_keys(ev_one, req.select("_zona").filter(F.col("_zona") != ANY_ZONE).distinct())
 
     end_day = F.least(
         F.coalesce(F.to_date(F.col("hasta") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_day)), F.lit(last_day))
     todo = req.withColumn("_d0", F.to_date("desde")).withColumn("_dend", end_day)
     fits = (F.col("fecha_iso") >= F.col("desde")) & (
-        F.col("hasta").isNull() | (F.col("fecha_iso") < F.col("hasta"))
-    ) & (F.col("zona").isNull() | F.col("_ubic").contains(F.col("zona")))
+        F.col("hasta").isNull() | (F.col("fecha_iso") < F.col("hasta")))
     settled = []
     span = first_days
     while True:
         upto = F.least(F.date_add("_d0", span - 1), F.col("_dend"))
         days = todo.filter(F.col("_d0") <= F.col("_dend")).withColumn(
             "_day", F.explode(F.sequence("_d0", upto)))
-        cand = days.join(ev, ["_cat", "_day"]).filter(fits).select("message_id", "fecha_iso", "link")
+        cand = days.join(ev, ["_cat", "_zona", "_day"]).filter(fits).select("message_id", "fecha_iso", "link")
         rn = F.row_number().over(Window.partitionBy("message_id").orderBy("fecha_iso", "link"))
         top = cand.withColumn("_rn", rn).filter(F.col("_rn") <= k).groupBy("message_id").agg(
             F.sort_array(F.collect_list(F.struct("fecha_iso", "link"))).alias("_m"))
