@@ -1,6 +1,6 @@
 """Fixed schemas of the stored tables and of the raw inputs.
 
-Column names follow the service's Spanish data contract. Every read goes
+Column names follow the service's own Spanish schema. Every read goes
 through one of these schemas, so nothing is inferred and a drifting source
 fails at the scan instead of deep inside a job.
 """

@@ -37,6 +37,7 @@ def test_empty_names_fall_back(spark):
 
 
 def _events(spark, rows):
+    """Made-up error events for the test."""
     data = [(ts, {"name": wf}, {"id": eid, "error": {"message": "m", "node": {"name": node}}})
             for ts, wf, node, eid in rows]
     return spark.createDataFrame(data, schemas.ERROR_EVENTS)

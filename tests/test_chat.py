@@ -38,6 +38,7 @@ def _messages(spark, rows):
 
 
 def test_buffer_keeps_exactly_five_seconds_together(spark):
+    # Chat messages here and below are made up for the test.
     msgs = _messages(spark, [(1, "c", 0, "hola"), (2, "c", 5, "quiero"), (3, "c", 11, "teatro"),
                              (4, "c", 11, "hoy"), (5, "d", 0, " /help")])
     out = chat.debounce_messages(chat.valid_messages(msgs)).orderBy("chat_id", "ts").collect()
@@ -145,6 +146,7 @@ def test_match_and_render(spark):
 
 
 def test_reply_validation_boundaries(spark):
+    # Made-up model replies for the test.
     rows = [(1, "c", T0, None), (2, "c", T0, ""), (3, "c", T0, "x" * 20), (4, "c", T0, "y" * 21)]
     df = spark.createDataFrame(rows, schemas.MODEL_REPLIES)
     got = {r.message_id: r.valido for r in chat.validate_llm_output(df).collect()}

@@ -34,6 +34,7 @@ def test_kpi_matches_sql(spark, duck, name, sql):
 
 
 def _log(spark, rows):
+    """Made-up interaction log rows for the test."""
     cols = [f.name for f in schemas.QUERIES_LOG.fields]
     full = [tuple(r.get(c) for c in cols) for r in rows]
     return spark.createDataFrame(full, schemas.QUERIES_LOG)
