@@ -286,3 +286,46 @@ def event_link_edges(valid: DataFrame) -> DataFrame:
                                     local_date(F.col("fecha_iso")).cast("string")).alias("key"))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB) for the catalog queries that plain SQL can state,
+# at the default now (2024-03-30 12:00 UTC).
+
+EVENTOS_FUTUROS_SQL = """
+SELECT id, titulo, fecha_original, fecha_iso, categoria, ubicacion, link, fuente, descripcion
+FROM eventos WHERE fecha_iso >= TIMESTAMPTZ '2024-03-30 12:00:00+00'
+"""
+
+SEARCH_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY fecha_iso, link) AS INTEGER) AS rank,
+       titulo, fecha_original, ubicacion, link, descripcion, fecha_iso
+FROM eventos WHERE categoria = 'shows' AND fecha_iso >= TIMESTAMPTZ '2024-03-30 12:00:00+00'
+ORDER BY fecha_iso, link LIMIT 10
+"""
+
+CATALOG_BY_SOURCE_SQL = """
+WITH p AS (
+  SELECT fuente, count(*) AS n_eventos,
+         count(*) FILTER (WHERE fecha_iso >= TIMESTAMPTZ '2024-03-30 12:00:00+00') AS n_futuros,
+         count(*) FILTER (WHERE fecha_iso IS NULL) AS n_sin_fecha, max(scraped_at) AS ultimo_scrape
+  FROM eventos GROUP BY 1
+), n AS (SELECT DISTINCT fuente FROM fuentes)
+SELECT coalesce(n.fuente, p.fuente) AS fuente, coalesce(n_eventos, 0) AS n_eventos,
+       coalesce(n_futuros, 0) AS n_futuros, coalesce(n_sin_fecha, 0) AS n_sin_fecha, ultimo_scrape
+FROM n FULL OUTER JOIN p ON n.fuente = p.fuente
+"""
+
+CATALOG_PURGE_SQL = """
+SELECT * FROM eventos WHERE fecha_iso IS NULL OR fecha_iso >= TIMESTAMPTZ '2024-03-30 12:00:00+00'
+"""
+
+LOW_YIELD_SOURCES_SQL = """
+WITH c AS (SELECT run_id, fuente, count(*) AS cantidad FROM listings WHERE fuente IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT r.run_id, f.fuente FROM etl_runs r, (SELECT DISTINCT fuente FROM fuentes WHERE activa) f),
+k AS (SELECT run_id, fuente FROM e UNION SELECT run_id, fuente FROM c)
+SELECT k.run_id, k.fuente, coalesce(c.cantidad, 0) AS cantidad, 'WARN' AS level,
+       'schema_change_sospechoso' AS tipo, r.started_at AS ts
+FROM k LEFT JOIN c ON c.run_id = k.run_id AND c.fuente = k.fuente
+       LEFT JOIN etl_runs r ON r.run_id = k.run_id
+WHERE coalesce(c.cantidad, 0) < 5
+"""

@@ -552,3 +552,21 @@ w AS (
 )
 SELECT f.chat_id, f.categoria, coalesce(w.links, []) AS links FROM f LEFT JOIN w USING (categoria)
 """
+
+def _sql_text(text: str) -> str:
+    return text.replace("'", "''")
+
+
+ROUTE_COMMANDS_SQL = rf"""
+WITH d AS ({DEBOUNCE_MESSAGES_SQL}),
+t AS (SELECT message_id, chat_id, ts,
+             regexp_replace(lower(regexp_extract(texto, '^[{_WS_SQL}]*([^{_WS_SQL}]+)', 1)), '@.*$', '') AS comando
+      FROM d)
+SELECT message_id, chat_id, ts, comando,
+       CASE comando
+         WHEN '/start' THEN '{_sql_text(COMMAND_REPLIES["/start"])}'
+         WHEN '/help' THEN '{_sql_text(COMMAND_REPLIES["/help"])}'
+         WHEN '/metrics' THEN '{_sql_text(COMMAND_REPLIES["/metrics"])}'
+       END AS respuesta
+FROM t WHERE comando IN ('/start', '/help', '/metrics')
+"""

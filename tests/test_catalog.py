@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cartelera import schemas
@@ -16,6 +18,17 @@ from tests.conftest import assert_same, data_dir
 NOW = cat.DEFAULT_NOW
 
 
+@pytest.mark.parametrize("name,sql", [
+    ("eventos_futuros", cat.EVENTOS_FUTUROS_SQL),
+    ("search_events", cat.SEARCH_EVENTS_SQL),
+    ("catalog_by_source", cat.CATALOG_BY_SOURCE_SQL),
+    ("catalog_purge", cat.CATALOG_PURGE_SQL),
+    ("low_yield_sources", cat.LOW_YIELD_SOURCES_SQL),
+])
+def test_catalog_query_matches_sql(spark, duck, name, sql):
+    assert_same(getattr(plans, name)(spark, data_dir()), duck, sql)
+
+
 def test_constraints_match_sql(spark, duck):
     assert_same(plans.check_constraints(spark, data_dir()), duck, constraints.CHECK_CONSTRAINTS_SQL)
 

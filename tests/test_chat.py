@@ -19,6 +19,7 @@ CASES = [
     ("validate_llm_output", chat.VALIDATE_LLM_OUTPUT_SQL),
     ("llm_failure_rate_daily", chat.LLM_FAILURE_RATE_DAILY_SQL),
     ("weekly_recommendations", chat.WEEKLY_RECOMMENDATIONS_SQL),
+    ("route_commands", chat.ROUTE_COMMANDS_SQL),
 ]
 
 
