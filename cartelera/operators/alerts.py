@@ -326,3 +326,53 @@ SELECT ts, execution_id, workflow, nodo,
     1, 300) AS mensaje_limpio
 FROM p
 """
+
+# The throttle as a recursive walk over each key's rows in order.
+THROTTLE_ALERTS_SQL = r"""
+WITH RECURSIVE r AS (""" + REDACT_SECRETS_SQL + r"""),
+k AS (
+  SELECT *, regexp_replace(workflow || '::' || nodo,
+    '[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]', '_', 'g') AS clave
+  FROM r
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY clave ORDER BY ts, execution_id, mensaje_limpio) AS rn FROM k),
+t AS (
+  SELECT clave, rn, false AS silenciado, ts AS last, CAST(NULL AS INTEGER) AS minutos_restantes FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.clave, o.rn,
+         epoch_us(o.ts) - epoch_us(t.last) < 3600000000,
+         CASE WHEN epoch_us(o.ts) - epoch_us(t.last) < 3600000000 THEN t.last ELSE o.ts END,
+         CASE WHEN epoch_us(o.ts) - epoch_us(t.last) < 3600000000
+              THEN CAST(floor((3600000000 - (epoch_us(o.ts) - epoch_us(t.last))) / 60000000.0 + 0.5) AS INTEGER) END
+  FROM t JOIN o ON o.clave = t.clave AND o.rn = t.rn + 1
+)
+SELECT o.ts, o.execution_id, o.workflow, o.nodo, o.mensaje_limpio, o.clave, t.silenciado, t.minutos_restantes
+FROM o JOIN t ON o.clave = t.clave AND o.rn = t.rn
+"""
+
+FORMAT_ALERT_SQL = r"""
+WITH th AS (""" + THROTTLE_ALERTS_SQL + r""")
+SELECT ts, clave,
+  '⚠️ *Error en workflow*' || chr(10) || chr(10) ||
+  '📋 *Workflow:* ' || workflow || chr(10) ||
+  '🔴 *Nodo:* ' || nodo || chr(10) ||
+  '💬 *Mensaje:* ' || mensaje_limpio || chr(10) ||
+  '🕐 *Timestamp:* ' || strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') || chr(10) ||
+  '🆔 *Execution ID:* ' || execution_id AS texto
+FROM th WHERE NOT silenciado
+"""
+
+ALERT_OUTBOX_SQL = r"""
+WITH f AS (""" + FORMAT_ALERT_SQL + r""")
+SELECT ts, 'admin' AS chat_id, texto AS text, 'Markdown' AS parse_mode FROM f
+"""
+
+ERROR_INCIDENTS_SQL = r"""
+WITH th AS (""" + THROTTLE_ALERTS_SQL + r"""),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY clave ORDER BY ts, execution_id, mensaje_limpio) AS prev FROM th),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) >= 3600000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY clave ORDER BY ts, execution_id, mensaje_limpio ROWS UNBOUNDED PRECEDING) AS inc FROM g)
+SELECT clave, min(ts) AS inicio, max(ts) AS fin, count(*) AS n_eventos,
+       count(*) FILTER (WHERE NOT silenciado) AS n_alertas
+FROM s GROUP BY clave, inc
+"""

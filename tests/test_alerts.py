@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from cartelera import schemas
 from cartelera.operators import alerts
@@ -20,6 +21,16 @@ def test_redact_matches_sql(spark, duck):
     assert_same(plans.redact_secrets(spark, data_dir()), duck, alerts.REDACT_SECRETS_SQL)
 
 
+@pytest.mark.parametrize("name,sql", [
+    ("throttle_alerts", alerts.THROTTLE_ALERTS_SQL),
+    ("format_alert", alerts.FORMAT_ALERT_SQL),
+    ("alert_outbox", alerts.ALERT_OUTBOX_SQL),
+    ("error_incidents", alerts.ERROR_INCIDENTS_SQL),
+])
+def test_alert_query_matches_recursive_sql(spark, duck, name, sql):
+    assert_same(getattr(plans, name)(spark, data_dir()), duck, sql)
+
+
 def test_redaction_example(spark):
     # Made-up secrets for the test.
     df = spark.createDataFrame([("ApiKey=abc&monkey=1 TOKEN= x Bearer zz",)], "m string")
