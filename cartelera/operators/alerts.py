@@ -235,7 +235,8 @@ def throttle_from_keys(keyed: DataFrame, partitions: int | None = None) -> DataF
 
     spark = keyed.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions scale with the cluster's cores, so a hot key spreads over all of them.
+    n = partitions or max(2, 2 * spark.sparkContext.defaultParallelism)
     order = ["clave", *THROTTLE_ORDER]
     ranged = (
         keyed.select("ts", "execution_id", "workflow", "nodo", "mensaje_limpio", "clave",

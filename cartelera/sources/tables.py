@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
             configured = jdir.get()
     if not configured:
         configured = tempfile.mkdtemp(prefix="cartelera-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
