@@ -1,10 +1,9 @@
-"""Connected components of a bipartite node-key graph, on Spark.
+"""Connected components on Spark, by alternating star contractions.
 
-Nodes that share a key are connected; components are found by iterative
-min-label propagation through the keys, with a pointer-jumping step (a node
-adopts its label's label) so long chains collapse in few rounds. Each round
-is two hash aggregates and two equi-joins; lineage is cut with a reliable
-``checkpoint()`` every round, in the session's checkpoint folder.
+Each round hangs every node's neighbours on the smallest node known to it: first the larger neighbours,
+then the smaller ones. The graph becomes one star per component, centred on its smallest node, within
+O(log^2 n) rounds (Kiveris et al., "Connected Components in MapReduce and Beyond"). No round makes more
+edges than it got, and each ends in a reliable ``checkpoint()``.
 """
 
 from __future__ import annotations
@@ -13,24 +12,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 64) -> DataFrame:
-    """``(node, grupo)``: grupo is the smallest node of the node's component."""
+def _hung(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """``edges`` with the smallest neighbour of ``u`` beside each.
+
+    The join key is wrapped so that both sides are exchanged for the join itself; adaptive execution can
+    then split a node with very many edges.
+    """
+    return edges.withColumn("_k", F.array("u")).join(least.select(F.array("u").alias("_k"), "m"), "_k")
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``(node, grupo)`` for every node of the links ``(a, b)``: grupo is the component's smallest node.
+
+    Repeated links and links of a node to itself are harmless; links with a null end are ignored.
+    """
+    a, b = (F.col(c) for c in edges.columns)
+    stars = edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = _hung(both, least).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = large.checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = _hung(large, least).select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v")
+        stars = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        # Done when no centre hangs on another node and every node hangs on one centre.
+        centres = stars.select(F.col("v").alias("u")).distinct()
+        if stars.join(centres, "u", "left_semi").isEmpty() and stars.groupBy("u").count().filter("count > 1").isEmpty():
+            return stars.select(F.col("u").alias("node"), F.col("v").alias("grupo")).unionByName(
+                centres.select(F.col("u").alias("node"), F.col("u").alias("grupo"))
+            )
+
+
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
+    """``(node, grupo)``: nodes that share a key are connected; grupo is the component's smallest node.
+
+    A node that shares no key with another one is its own group.
+    """
     edges = edges.select(node, key).distinct().checkpoint()
-    labels = edges.select(node).distinct().select(node, F.col(node).alias("grupo"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, node).groupBy(key).agg(F.min("grupo").alias("_k"))
-        prop = edges.join(key_min, key).groupBy(node).agg(F.min("_k").alias("grupo"))
-        hop = prop.select(F.col(node).alias("grupo"), F.col("grupo").alias("_g2"))
-        new = prop.join(hop, "grupo", "left").select(
-            node, F.least("grupo", F.coalesce("_g2", "grupo")).alias("grupo")
-        ).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), node).filter(
-            F.col("n.grupo") != F.col("o.grupo")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    first = edges.groupBy(key).agg(F.min(node).alias("_first"))
+    found = star_components(edges.join(first, key).select(node, "_first"))
+    return (
+        edges.select(node).distinct()
+        .join(found.withColumnRenamed("node", node), node, "left")
+        .select(node, F.coalesce("grupo", node).alias("grupo"))
+    )
 
 
 def with_component_size(labels: DataFrame, node: str) -> DataFrame:

@@ -8,7 +8,7 @@ reach the scan and nothing is inferred.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -41,27 +41,39 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` when the session names one. Only when
-    it is unset (a local session, as in tests) a fresh folder is created and
-    registered as the session's checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` or the session's checkpoint folder. A local session without
+    either gets a fresh temporary folder; on a cluster that would be one machine's own disk, so there
+    the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    current = context._jsc.sc().getCheckpointDir()
+    if not configured and current.isDefined():
+        return current.get()
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="cartelera-")
-    spark.sparkContext.setCheckpointDir(configured)
+    if current.isEmpty():
+        context.setCheckpointDir(configured)
     return configured
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job's outputs."""
-    root = shared_dir(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return a scan of it.
+
+    For results that several later steps read: lineage ends here, so lost executors cost no
+    recomputation, and each reader prunes columns and filters as from any table.
+    """
+    spark = df.sparkSession
+    path = f"{new_output_dir(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
