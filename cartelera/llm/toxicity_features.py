@@ -15,6 +15,8 @@ SECOND_PERSON = (
 )
 #: Characters written for letters in masked words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", r"\$": "s", "!": "i", r"\*": ""}
+#: Letters of the word stems that the lexicon may hold.
+STEMS = (4, 5, 6)
 NEAR_WORDS = 5
 FEATURES = ("hits_log", "hit_density", "weight_density", "near_you", "you_density", "capitals", "shouted", "exclamations", "punctuation", "obfuscated", "words_log")
 
@@ -30,19 +32,30 @@ def unmasked(words: pa.Array) -> pa.Array:
     return words
 
 
+def word_forms(plain: pa.Array) -> list[pa.Array]:
+    """Each word itself, and its stems of :data:`STEMS` letters marked by ``*``; null where it is shorter."""
+    size = pc.utf8_length(plain)
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, n), "*", "") for n in STEMS)
+    return [plain, *(pc.if_else(pc.greater(size, n), stem, None) for n, stem in zip(STEMS, stems))]
+
+
 def learn_lexicon(texts: pa.Array, toxic: np.ndarray, least_texts: int = 8, least_odds: float = 10.0) -> dict[str, float]:
-    """Words that occur in far more toxic than other texts, with their log odds; includes :data:`INSULTS`."""
+    """Words and stems that occur in far more toxic than other texts, with their log odds.
+
+    Stems catch insults that are inflected or joined to other words. :data:`INSULTS` are always included.
+    """
     words, rows = split_words(texts)
     codes, distinct = encode_words(words)
-    forms, names = encode_words(plain_words(distinct))
-    pairs = np.unique(rows.astype(np.int64) * (len(names) + 1) + forms[codes])
-    row, form = pairs // (len(names) + 1), pairs % (len(names) + 1)
-    bad = np.bincount(form, toxic[row], len(names))
-    good = np.bincount(form, 1 - toxic[row], len(names))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
-    learned = np.flatnonzero((bad >= least_texts) & (odds >= np.log(least_odds)))
     found = dict.fromkeys(INSULTS, 1.0)
-    found.update({names[int(i)].as_py(): float(odds[i]) for i in learned})
+    for forms in word_forms(plain_words(distinct)):
+        form, names = encode_words(pc.fill_null(forms, ""))
+        pairs = np.unique(rows.astype(np.int64) * (len(names) + 1) + form[codes])
+        row, form = pairs // (len(names) + 1), pairs % (len(names) + 1)
+        bad = np.bincount(form, toxic[row], len(names))
+        good = np.bincount(form, 1 - toxic[row], len(names))
+        odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
+        learned = np.flatnonzero((bad >= least_texts) & (odds >= np.log(least_odds)))
+        found.update({names[int(i)].as_py(): float(odds[i]) for i in learned})
     found.pop("", None)
     return found
 
@@ -55,12 +68,13 @@ def features(texts: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
     plain = plain_words(distinct)
     mixed = pc.match_substring_regex(plain, r"\pL[0-9@$*!]+\pL").to_numpy(zero_copy_only=False)
     spelled = pc.if_else(pa.array(mixed), unmasked(plain), plain)
-    place = pc.fill_null(pc.index_in(spelled, pa.array(list(lexicon), pa.string())), -1).to_numpy(zero_copy_only=False)
-    weight = np.append(np.array(list(lexicon.values())), 0.0)[place]
+    names, weights = pa.array(list(lexicon), pa.string()), np.append(np.array(list(lexicon.values())), 0.0)
+    places = [pc.fill_null(pc.index_in(forms, names), -1).to_numpy(zero_copy_only=False) for forms in word_forms(spelled)]
+    weight = np.max([weights[place] for place in places], axis=0)
     you = pc.is_in(plain, pa.array(SECOND_PERSON)).to_numpy(zero_copy_only=False)
     shouted = pc.match_substring_regex(distinct, r"^\P{L}*\p{Lu}{3,}\P{L}*$").to_numpy(zero_copy_only=False)
 
-    hit, yours = (place >= 0)[codes], np.flatnonzero(you[codes])
+    hit, yours = (weight > 0)[codes], np.flatnonzero(you[codes])
     at = np.flatnonzero(hit)
     near = np.zeros(len(at), bool)
     if len(yours):
