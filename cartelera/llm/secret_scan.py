@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartelera.sources.tables import staged
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -95,7 +97,8 @@ def findings_by_document(docs: DataFrame, findings: DataFrame, key: str = "doc_i
     rank = F.array_position(F.array(*(F.lit(r.name) for r in rules)), F.col("rule")).cast("int")
     kind = F.element_at(F.array(*(F.lit(r.kind) for r in rules)), rank)
     one = F.struct("start", rank.alias("rank"), kind.alias("kind"), "end")
-    by_text = findings.groupBy("address").agg(F.sort_array(F.collect_list(one)).alias("findings"))
+    # Written first, so that the join exchanges both sides itself and can split a text with very many copies.
+    by_text = staged(findings.groupBy("address").agg(F.sort_array(F.collect_list(one)).alias("findings")), "findings-by-text")
     none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
     return docs.select(F.col(key), text_address(text).alias("address")).join(by_text, "address", "left").select(
         F.col(key), F.coalesce("findings", none).alias("findings")
@@ -105,7 +108,7 @@ def findings_by_document(docs: DataFrame, findings: DataFrame, key: str = "doc_i
 def redacted_texts(docs: DataFrame, findings: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span in ``text`` replaced by ``mask``; overlapping spans are masked as one."""
     span = F.struct("start", "end")
-    by_text = findings.groupBy(F.col("address").alias("_address")).agg(F.sort_array(F.collect_list(span)).alias("_spans"))
+    by_text = staged(findings.groupBy(F.col("address").alias("_address")).agg(F.sort_array(F.collect_list(span)).alias("_spans")), "spans-by-text")
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
 
     def step(state: Column, s: Column) -> Column:

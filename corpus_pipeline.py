@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace every secret by a mask; all documents stay."""
     findings, _ = scan_texts(docs)
-    return redacted_texts(docs, staged(findings, "secret-findings")).withColumn("n_chars", F.length("text").cast("long"))
+    return redacted_texts(docs, findings).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
