@@ -23,7 +23,7 @@ from cartelera.functions.dates import local_date, with_event_date
 from cartelera.functions.text import blank_to_null, cut, fold, utrim
 from cartelera.schemas import CATEGORIAS
 
-DEFAULT_NOW = dt.datetime(2024, 3, 30, 12, 0, 0)
+DEFAULT_NOW = dt.datetime(2024, 3, 30, 12, tzinfo=dt.timezone.utc)
 
 EVENT_COLUMNS = [
     "id", "titulo", "fecha_original", "fecha_iso", "categoria", "ubicacion",
@@ -279,11 +279,15 @@ def title_key(c: Column) -> Column:
 
 
 def event_link_edges(valid: DataFrame) -> DataFrame:
-    """(link, key) pairs: links that share a title key and local date share a key."""
+    """(link, key) pairs: links that share a title key and local date share a key.
+
+    An undated row gives its link a key of its own, so the link is kept but joins nothing.
+    """
+    shared = F.concat_ws("\u0001", title_key(F.col("titulo")), local_date(F.col("fecha_iso")).cast("string"))
+    own = F.concat(F.lit("\u0002"), F.col("link"))
     return (
-        valid.filter(F.col("fecha_iso").isNotNull() & F.col("link").isNotNull())
-        .select("link", F.concat_ws("\u0001", title_key(F.col("titulo")),
-                                    local_date(F.col("fecha_iso")).cast("string")).alias("key"))
+        valid.filter(F.col("link").isNotNull())
+        .select("link", F.when(F.col("fecha_iso").isNotNull(), shared).otherwise(own).alias("key"))
         .distinct()
     )
 

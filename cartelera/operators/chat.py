@@ -414,7 +414,7 @@ def invalid_reply_log_rows(checked: DataFrame) -> DataFrame:
         "ts", F.lit("ERROR").alias("level"), F.lit("chat").alias("workflow"),
         F.lit("validar_respuesta").alias("nodo"), F.lit("llm_respuesta_invalida").alias("tipo"),
         F.lit("Respuesta del modelo invalida").alias("mensaje"),
-        F.substring(F.coalesce("output", F.lit("")), 1, 4000).alias("detalle"),
+        F.coalesce("output", F.lit("")).alias("detalle"),
     )
 
 

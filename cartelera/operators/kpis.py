@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartelera.functions.numeric import ratio_pct, rounded_mean, round_even_long
 
-DEFAULT_NOW = dt.datetime(2024, 3, 30, 12, 0, 0)
+DEFAULT_NOW = dt.datetime(2024, 3, 30, 12, tzinfo=dt.timezone.utc)
 
 
 def non_commands(log: DataFrame) -> DataFrame:

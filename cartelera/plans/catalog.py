@@ -180,13 +180,19 @@ def refresh_catalog(spark: SparkSession, listings: DataFrame, eventos: DataFrame
        purged; the result is written as a new snapshot under ``catalog/``,
        counting inserted, updated and purged links in the same pass.
     """
-    enough = cat.yield_counts(listings).filter(F.col("cantidad") >= cat.MIN_YIELD) \
-        .select("run_id", "fuente", F.lit(True).alias("_suficiente"))
-    std = cat.standardize_listings(listings, now)
-    staged = std.join(enough, ["run_id", "fuente"], "left").select(
-        *std.columns, cat.rejection_reasons(now).alias("_razones"),
-        F.col("_suficiente").isNotNull().alias("_suficiente"),
+    # Yields count raw rows, so groups are matched by the raw source name, a missing one included.
+    enough = cat.yield_counts(listings).select(
+        F.col("run_id").alias("_run"), F.col("fuente").alias("_fuente"),
+        (F.col("cantidad") >= cat.MIN_YIELD).alias("_suficiente"),
     )
+    flagged = listings.join(
+        enough, F.col("run_id").eqNullSafe(F.col("_run")) & F.col("fuente").eqNullSafe(F.col("_fuente"))
+    ).drop("_run", "_fuente")
+    std = cat.standardize_listings(flagged.filter("_suficiente").drop("_suficiente"), now).withColumn("_suficiente", F.lit(True))
+    std = std.unionByName(
+        cat.standardize_listings(flagged.filter("NOT _suficiente").drop("_suficiente"), now).withColumn("_suficiente", F.lit(False))
+    )
+    staged = std.withColumn("_razones", cat.rejection_reasons(now))
     staged.write.mode("overwrite").parquet(f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
 

@@ -13,7 +13,7 @@ from cartelera.functions.dates import with_event_date
 from cartelera.operators import catalog as cat
 from cartelera.operators import constraints, graph
 from cartelera.plans import catalog as plans
-from tests.conftest import assert_same, data_dir
+from tests.conftest import assert_same, canon, data_dir
 
 NOW = cat.DEFAULT_NOW
 
@@ -100,7 +100,7 @@ def test_upsert_is_partial_and_idempotent(spark):
     out = {r.link: r for r in cat.upsert_catalog(catalog, batch, NOW).collect()}
     k = out["k"]
     assert (k.id, k.titulo, k.categoria, k.fuente, k.ubicacion, k.scraped_at, k.fuente_tipo) == (
-        "a", "New", "shows", "f", None, NOW, "rss")
+        "a", "New", "shows", "f", None, NOW.replace(tzinfo=None), "rss")
     assert out["z"].scraped_at == old and out["q"].scraped_at == NOW
     again = {r.link: r.id for r in cat.upsert_catalog(catalog, batch, NOW).collect()}
     assert again == {link: r.id for link, r in out.items()}
@@ -177,3 +177,27 @@ def test_refresh_summary_is_consistent(spark, tmp_path):
     base = plans._t(spark, data_dir(), "eventos").count()
     assert r.total_final == base + r.insertados - r.purgados
     assert final.filter(F.col("fecha_iso") < F.lit(NOW)).count() == 0
+
+
+def test_undated_link_is_its_own_group(spark):
+    rows = [
+        {"link": "a", "titulo": "Gala", "fecha_iso": NOW}, {"link": "b", "titulo": "GALA!", "fecha_iso": NOW},
+        {"link": "c", "titulo": "Gala", "fecha_iso": None},
+    ]
+    labels = graph.with_component_size(graph.connected_components(cat.event_link_edges(_listings(spark, rows)), "link", "key"), "link")
+    assert canon(labels.collect()) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+
+
+def test_refresh_keeps_padded_sources_and_quarantines_missing_ones(spark, tmp_path):
+    later = "2024-06-01T20:00:00-03:00"
+    rows = [
+        {"id": f"{f}{i}", "run_id": "r", "fuente": f, "titulo": f"T{i}", "link": f"{f}/{i}", "categoria": "shows",
+         "fecha_original": later, "ubicacion": "Sala", "scraped_at": NOW}
+        for f in (" pad ", None) for i in range(6)
+    ]
+    runs = spark.createDataFrame([("r", NOW, NOW, "manual")], schemas.ETL_RUNS)
+    found = plans.refresh_catalog(
+        spark, _listings(spark, rows), spark.createDataFrame([], schemas.EVENTOS), spark.createDataFrame([], schemas.FUENTES), runs, NOW, str(tmp_path)
+    )
+    assert found.insertados == 6
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 6
