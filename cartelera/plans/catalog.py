@@ -152,8 +152,10 @@ def purge_catalog(events: DataFrame, now: dt.datetime, root: str) -> PurgeResult
 
 def catalog_purge(spark: SparkSession, base: str, now: dt.datetime = NOW,
                   out: str | None = None) -> DataFrame:
+    """The catalog without past events; their count is written as ``purgados`` beside the snapshot."""
     out = out or new_output_dir(spark, "catalog")
     result = purge_catalog(_t(spark, base, "eventos"), now, out)
+    spark.createDataFrame([(result.purged,)], "purgados long").write.parquet(f"{result.snapshot}-purgados")
     return spark.read.parquet(result.snapshot)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.operators import chat, kpis
-from cartelera.sources.tables import read_table, shared_dir
+from cartelera.sources.tables import new_output_dir, read_table, shared_dir
 
 NOW = kpis.DEFAULT_NOW
 
@@ -67,8 +67,12 @@ def render_replies(spark: SparkSession, base: str) -> DataFrame:
     return chat.render_replies(m, ctx, _t(spark, base, "eventos"))
 
 
-def validate_llm_output(spark: SparkSession, base: str, marca: str | None = None) -> DataFrame:
-    return chat.validate_llm_output(_t(spark, base, "model_replies"), marca).drop("output")
+def validate_llm_output(spark: SparkSession, base: str, marca: str | None = None, out: str | None = None) -> DataFrame:
+    """Each model reply or its fallback text; rejected outputs also go to ``errors_log`` under ``out``."""
+    checked = chat.validate_llm_output(_t(spark, base, "model_replies"), marca)
+    out = out or new_output_dir(spark, "reply_checks")
+    chat.invalid_reply_log_rows(checked).write.mode("append").parquet(f"{out}/errors_log")
+    return checked.drop("output")
 
 
 def llm_failure_rate_daily(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.operators import chat, kpis, replies
-from cartelera.sources.tables import new_output_dir, read_table, shared_dir
+from cartelera.sources.tables import new_output_dir, read_table, shared_dir, staged
 
 
 @dataclass
@@ -25,7 +25,7 @@ class ChatFlow:
 
 def chat_flow(spark: SparkSession, requests: DataFrame, eventos: DataFrame, model_replies: DataFrame,
               generator=None) -> ChatFlow:
-    """Wire the chat operators over merged requests (no writes).
+    """Wire the chat operators over merged requests; the sinks are left to the caller.
 
     The classified context is materialized with a reliable checkpoint: it
     feeds matching, rendering, generation and the log.
@@ -37,7 +37,8 @@ def chat_flow(spark: SparkSession, requests: DataFrame, eventos: DataFrame, mode
     matches = chat.match_events(context, windows, eventos).checkpoint()
     rendered = chat.render_replies(matches, context, eventos).withColumnRenamed("texto", "texto_plantilla")
     memo = replies.memory(context, requests)
-    generated = replies.generate_replies(context, matches, rendered, memo, model_replies, generator)
+    # Written once: the replies sent, the log and the errors must see the same answer of the model.
+    generated = staged(replies.generate_replies(context, matches, rendered, memo, model_replies, generator), "generated")
     sources = replies.main_source(matches, eventos)
     log = replies.interaction_rows(requests, routed, context, generated, sources)
     outgoing = replies.outgoing_replies(routed, context, generated)
