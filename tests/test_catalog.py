@@ -101,7 +101,7 @@ def test_upsert_is_partial_and_idempotent(spark):
     k = out["k"]
     assert (k.id, k.titulo, k.categoria, k.fuente, k.ubicacion, k.scraped_at, k.fuente_tipo) == (
         "a", "New", "shows", "f", None, NOW.replace(tzinfo=None), "rss")
-    assert out["z"].scraped_at == old and out["q"].scraped_at == NOW
+    assert out["z"].scraped_at == old and out["q"].scraped_at == NOW.replace(tzinfo=None)
     again = {r.link: r.id for r in cat.upsert_catalog(catalog, batch, NOW).collect()}
     assert again == {link: r.id for link, r in out.items()}
 
