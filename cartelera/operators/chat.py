@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartelera.functions.dates import DIAS_SEMANA, MESES, LOCAL_OFFSET_HOURS, local_date, local_to_utc
 from cartelera.functions.text import WS_CLASS, fold, has_visible
 from cartelera.operators.sequences import prior_rows, sessionize
+from cartelera.sources.tables import staged
 
 BUFFER_SECONDS = 5
 MEMORY_TURNS = 2
@@ -161,13 +162,14 @@ def _find_zona(requests: DataFrame, zonas: DataFrame) -> DataFrame:
     """
     max_words = zonas.agg(F.max("_zwords")).first()[0] or 1
     words = requests.select("message_id", F.split(_tokens(F.col("_norm")), " ").alias("_w"))
-    grams = words.select("message_id", F.posexplode("_w").alias("_p", "_w0"), "_w")
-    grams = grams.select(
-        "message_id", "_p",
-        F.explode(F.array(*[F.struct(F.lit(k).alias("_len"),
-                                     F.array_join(F.slice("_w", F.col("_p") + 1, k), " ").alias("_g"))
-                            for k in range(1, max_words + 1)])).alias("_x"),
-    ).select("message_id", "_p", F.col("_x._len").alias("_len"), F.col("_x._g").alias("_zkey"))
+
+    def of_words(k: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size("_w") - 1)
+        return F.transform(starts, lambda p: F.struct(
+            p.alias("_p"), F.lit(k).alias("_len"), F.array_join(F.slice("_w", p + 1, k), " ").alias("_zkey")))
+
+    # The outer form, as the plain one also builds all n-grams in a filter below the split.
+    grams = words.select("message_id", F.inline_outer(F.flatten(F.array(*map(of_words, range(1, max_words + 1))))))
     hits = grams.join(zonas.select("_zkey", "zona", "_zwords"), "_zkey").filter(F.col("_len") == F.col("_zwords"))
     best = hits.groupBy("message_id").agg(
         F.min(F.struct(F.col("_p"), (-F.length("zona")).alias("_l"), F.col("zona"))).alias("_b")
@@ -271,17 +273,17 @@ def resolve_date_range(context: DataFrame) -> DataFrame:
     return clear.select("message_id", desde.alias("desde"), hasta.alias("hasta"))
 
 
-def _event_keys(ev_one: DataFrame, zonas: DataFrame) -> DataFrame:
-    """Event rows keyed by (category, district, day), with wildcard copies.
+def _event_keys(events: DataFrame, zonas: DataFrame) -> DataFrame:
+    """Event rows keyed by category and district, with wildcard copies.
 
     Every event appears under its category and under the any-category key,
     each once with the any-district key and once per requested district its
-    folded venue contains. Containment is found by an equi-join of the
-    venue's substrings (only of the lengths the districts have) to the
-    districts, so no event is paired with every district.
+    folded venue contains. Containment is found once per distinct venue, by an
+    equi-join of the venue's substrings (only of the lengths the districts
+    have) to the districts, so no event is paired with every district.
     """
     lengths = sorted({r[0] for r in zonas.select(F.length("_zona")).distinct().collect() if r[0]})
-    keyed = ev_one.withColumn("_zona", F.lit(ANY_ZONE))
+    keyed = events.withColumn("_zona", F.lit(ANY_ZONE))
     if lengths:
         u = F.col("_ubic")
 
@@ -291,69 +293,62 @@ def _event_keys(ev_one: DataFrame, zonas: DataFrame) -> DataFrame:
                 .otherwise(F.array().cast("array<string>"))
 
         subs = F.flatten(F.array(*[of_length(n) for n in lengths]))
-        contained = ev_one.withColumn("_zona", F.explode(F.array_distinct(subs))).join(zonas, "_zona", "left_semi")
-        keyed = keyed.unionByName(contained)
+        venues = events.select("_ubic").distinct().select("_ubic", F.explode_outer(F.array_distinct(subs)).alias("_zona"))
+        keyed = keyed.unionByName(events.join(venues.join(zonas, "_zona", "left_semi"), "_ubic"))
+    keyed = keyed.drop("_ubic")
     return keyed.unionByName(keyed.withColumn("_cat", F.lit(ANY_CATEGORY)))
 
 
-def match_events(context: DataFrame, windows: DataFrame, eventos: DataFrame,
-                 k: int = MATCH_LIMIT, first_days: int = 8, growth: int = 8) -> DataFrame:
+def _numbered(req: DataFrame, ev: DataFrame) -> DataFrame:
+    """Events and requests of each key on one time line, with the number of events up to each row.
+
+    An event's ``_n`` is its own number by (fecha_iso, link); a request's is
+    that of the last event before ``desde``. Counts run within an hour of a key
+    and are shifted by the events of its earlier hours, so no key is sorted in
+    one task.
+    """
+    key = ["_cat", "_zona", "_hour"]
+    line = ev.select("_cat", "_zona", F.col("fecha_iso").alias("_t"), "link", F.lit(1).alias("_event")) \
+        .unionByName(req.select("_cat", "_zona", F.col("desde").alias("_t"), "message_id", "hasta",
+                                F.lit(0).alias("_event")), allowMissingColumns=True) \
+        .withColumn("_hour", F.date_trunc("hour", "_t"))
+    so_far = Window.partitionBy(*key).orderBy("_t", "_event", "link").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_cat", "_zona").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = line.groupBy(*key).agg(F.sum("_event").alias("_in_hour")) \
+        .select(*key, F.coalesce(F.sum("_in_hour").over(earlier), F.lit(0)).alias("_before"))
+    return line.withColumn("_n", F.sum("_event").over(so_far)).join(hours, key) \
+        .withColumn("_n", F.col("_n") + F.col("_before")).drop("_hour", "_before")
+
+
+def match_events(context: DataFrame, windows: DataFrame, eventos: DataFrame, k: int = MATCH_LIMIT) -> DataFrame:
     """The earliest ``k`` fitting catalog events of each clear request (maybe none).
 
-    Exact top-k without pairing every request with every later event of its
-    category. Events are keyed by (category, district, UTC day); a request
-    without a category or district joins wildcard copies of the events, so
-    every join is an equi-join and only fitting events are candidates. Each round expands the still-open requests over their next
-    ``span`` days only and keeps the first ``k`` fits (a per-request top-k);
-    a request is settled once it has ``k`` fits or its window (or the
-    catalog) ends, because events of later days come after everything found.
-    Unsettled requests go to the next round with a ``growth`` times longer
-    span. Bounded windows (at most eight days) settle in the first round.
+    The events of a (category, district) key are numbered in time order, and
+    each request finds the number at which its window starts. The next ``k``
+    events are looked up once per distinct number and cut at the window's end,
+    so a request meets ``k`` candidates however large the catalog is. A
+    request without a category or district uses the wildcard copies of the
+    events.
     """
-    req = context.filter(F.col("ambiguo") == F.lit(False)).join(windows, "message_id") \
+    clear = context.filter(F.col("ambiguo") == F.lit(False)).join(windows, "message_id") \
         .select("message_id", F.coalesce(F.col("categoria"), F.lit(ANY_CATEGORY)).alias("_cat"),
                 F.coalesce(F.col("zona"), F.lit(ANY_ZONE)).alias("_zona"), "desde", "hasta")
-    ev_one = eventos.filter(F.col("fecha_iso").isNotNull()).select(
-        "link", "fecha_iso", F.col("categoria").alias("_cat"), fold(F.col("ubicacion")).alias("_ubic"),
-        F.to_date("fecha_iso").alias("_day"),
-    )
-    last_day = ev_one.agg(F.max("_day")).first()[0]
-    empty = F.array().cast("array<struct<fecha_iso:timestamp,link:string>>")
-    if last_day is None:
-        return req.select("message_id", F.array().cast("array<string>").alias("links"), F.lit(0).alias("n"))
-    ev = _event_keys(ev_one, req.select("_zona").filter(F.col("_zona") != ANY_ZONE).distinct())
-
-    end_day = F.least(
-        F.coalesce(F.to_date(F.col("hasta") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_day)), F.lit(last_day))
-    todo = req.withColumn("_d0", F.to_date("desde")).withColumn("_dend", end_day)
-    fits = (F.col("fecha_iso") >= F.col("desde")) & (
-        F.col("hasta").isNull() | (F.col("fecha_iso") < F.col("hasta")))
-    settled = []
-    span = first_days
-    while True:
-        upto = F.least(F.date_add("_d0", span - 1), F.col("_dend"))
-        days = todo.filter(F.col("_d0") <= F.col("_dend")).withColumn(
-            "_day", F.explode(F.sequence("_d0", upto)))
-        cand = days.join(ev, ["_cat", "_zona", "_day"]).filter(fits).select("message_id", "fecha_iso", "link")
-        rn = F.row_number().over(Window.partitionBy("message_id").orderBy("fecha_iso", "link"))
-        top = cand.withColumn("_rn", rn).filter(F.col("_rn") <= k).groupBy("message_id").agg(
-            F.sort_array(F.collect_list(F.struct("fecha_iso", "link"))).alias("_m"))
-        round_ = todo.join(top, "message_id", "left").withColumn("_m", F.coalesce("_m", empty))
-        done = (F.size("_m") >= k) | (F.date_add("_d0", span - 1) >= F.col("_dend"))
-        round_ = round_.withColumn("_done", done).checkpoint()
-        settled.append(round_.filter("_done").select("message_id", "_m"))
-        todo = round_.filter(~F.col("_done")).drop("_m", "_done")
-        if todo.limit(1).count() == 0:
-            break
-        span *= growth
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        "message_id",
-        F.transform("_m", lambda x: x["link"]).alias("links"),
-        F.size("_m").cast("int").alias("n"),
-    )
+    events = eventos.filter(F.col("fecha_iso").isNotNull()).select(
+        "link", "fecha_iso", F.col("categoria").alias("_cat"), fold(F.col("ubicacion")).alias("_ubic"))
+    ev = _event_keys(events, clear.select("_zona").filter(F.col("_zona") != ANY_ZONE).distinct())
+    line = staged(_numbered(clear.filter(F.col("desde").isNotNull()), ev), "event_numbers")
+
+    starts = line.filter("_event = 0").select("message_id", "_cat", "_zona", "hasta", F.col("_n").alias("_start"))
+    numbers = starts.select("_cat", "_zona", "_start").distinct() \
+        .withColumn("_n", F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + k)))
+    following = numbers.join(line.filter("_event = 1").select("_cat", "_zona", "_n", "_t", "link"), ["_cat", "_zona", "_n"]) \
+        .groupBy("_cat", "_zona", "_start").agg(F.sort_array(F.collect_list(F.struct("_n", "_t", "link"))).alias("_next"))
+    fits = F.filter("_next", lambda e: F.col("hasta").isNull() | (e["_t"] < F.col("hasta")))
+    found = starts.join(following, ["_cat", "_zona", "_start"]).select(
+        "message_id", F.transform(fits, lambda e: e["link"]).alias("links"))
+    links = F.coalesce("links", F.array().cast("array<string>"))
+    return clear.select("message_id").join(found, "message_id", "left").select(
+        "message_id", links.alias("links"), F.size(links).cast("int").alias("n"))
 
 
 def render_replies(matches: DataFrame, context: DataFrame, eventos: DataFrame,
