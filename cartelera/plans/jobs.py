@@ -89,10 +89,8 @@ DASHBOARD_VIEWS = [
 def publish_kpis(spark: SparkSession, log: DataFrame, errors: DataFrame, now, out: str) -> DataFrame:
     """Write the ten dashboard aggregates, one folder each; the raw logs are never written.
 
-    Both logs are cached for the ten passes. Returns (vista, filas, ruta).
+    Each view scans only its own columns. Returns (vista, filas, ruta).
     """
-    log = log.cache()
-    errors = errors.cache()
     views = {
         name: (getattr(kpis, name)(errors, log, now) if name == "kpi_errores_24h"
                else getattr(kpis, name)(errors if "errores" in name else log))
@@ -103,8 +101,6 @@ def publish_kpis(spark: SparkSession, log: DataFrame, errors: DataFrame, now, ou
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
-    log.unpersist()
-    errors.unpersist()
     return spark.createDataFrame(rows, "vista string, filas bigint, ruta string")
 
 
