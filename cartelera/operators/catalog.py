@@ -5,7 +5,7 @@ conformed to its columns, checked, reduced to one row per link and merged
 with the catalog's partial-update rule; past events are then purged.
 
 Scale notes: every step is a narrow projection or one keyed shuffle. Dedup
-is a single hash aggregate on ``link`` (``max`` of a struct, combined
+is a single aggregate on ``link`` (``max`` of a struct, combined
 map-side, so a link repeated across many runs never gathers its rows in one
 task). The upsert is one full outer equi-join on ``link``; per-(run, source)
 yield counts are aggregated first and joined back, small enough for AQE to
