@@ -51,6 +51,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
 def mixed_documents(
     docs: DataFrame, quality: DataFrame | None = None, key: str = "doc_id", source: str = "source", text: str = "text",
     weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, most_epochs: float = 2, seed: int = 23,
+    row: str | None = None,
 ) -> DataFrame:
     """``(key, source, size, source_size, target, copies, taken)`` for every row of ``docs``.
 
@@ -58,15 +59,20 @@ def mixed_documents(
     the mix takes the document and ``taken`` its words over all copies. Null and empty texts have no words
     and are taken in whole epochs only. Null sources form one source. Equal rows are drawn alike. Other
     columns are ignored.
+
+    ``row`` names a column that is unique to each row. It is returned after the key and tells rows with
+    equal or null keys apart, so that each is drawn for itself.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"))
+    own = [] if row is None else ["row"]
+    rows = docs.select(F.col(key).alias("key"), *(F.col(row).alias(c) for c in own), F.col(source).alias("source"), word_count(text).alias("size"))
     if quality is not None:
         known = quality.select(F.col(quality.columns[0]).alias("_key"), F.col(quality.columns[1]).cast("double").alias("quality"))
         known = known.filter("quality > 0").groupBy("_key").agg(F.max("quality").alias("quality"))
         rows = rows.join(known, rows["key"] == known["_key"], "left").drop("_key")
     else:
         rows = rows.withColumn("quality", F.lit(1.0))
-    rows = rows.withColumn("draw", -F.log(uniform(seed, "key")) / F.coalesce("quality", F.lit(1.0)))
+    place = F.when(F.col("key").isNull(), uniform(seed, "row")).otherwise(uniform(seed, "key")) if own else uniform(seed, "key")
+    rows = rows.withColumn("draw", -F.log(place) / F.coalesce("quality", F.lit(1.0)))
     rows = staged(rows.withColumn("bucket", unit_bucket(1 - F.exp(-F.col("draw")))).drop("quality"), "mix-rows")
 
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -83,7 +89,7 @@ def mixed_documents(
     drawn = join_null_safe(rows, ends, ["source", "bucket"])
     # Only the bucket in which the budget ends needs sums by row.
     edge = (F.col("begin") < F.col("budget")) & (F.col("budget") < F.col("end"))
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("draw", "key", "size", *own).rowsBetween(Window.unboundedPreceding, 0)
     whole = drawn.filter(~edge).withColumn("chosen", F.col("end") <= F.col("budget"))
     cut = drawn.filter(edge).withColumn("chosen", F.col("begin") + F.sum("size").over(inside) <= F.col("budget"))
     drawn = staged(whole.unionByName(cut), "mix-drawn")
@@ -92,10 +98,10 @@ def mixed_documents(
     rest = drawn.filter("NOT chosen AND size > 0 AND source_size > 0")
     rest = join_null_safe(rest, gaps, ["source"]).filter("size < 2 * gap")
     closing = rest.groupBy("source").agg(
-        F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", "key")).alias("best")
-    ).select("source", "best.draw", "best.key", F.lit(1).alias("closes"))
-    matched = join_null_safe(drawn, closing, ["source", "draw", "key"], "left")
+        F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", "key", *own)).alias("best")
+    ).select("source", "best.draw", "best.key", *(f"best.{c}" for c in own), F.lit(1).alias("closes"))
+    matched = join_null_safe(drawn, closing, ["source", "draw", "key", *own], "left")
     copies = F.col("epochs") + (F.col("chosen") & (F.col("size") > 0) | F.col("closes").isNotNull()).cast("long")
     return matched.select(
-        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.cast("long").alias("copies"),
+        F.col("key").alias(key), *(F.col(c).alias(row) for c in own), F.col("source").alias(source), "size", "source_size", "target", copies.cast("long").alias("copies"),
     ).withColumn("taken", F.col("size") * F.col("copies"))

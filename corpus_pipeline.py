@@ -23,6 +23,11 @@ from cartelera.sources.tables import staged, table_path
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def _with_row_key(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a unique ``_row``, written once so that every later scan sees the same keys."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language of the corpus."""
     found = with_languages(docs, learn_languages(docs))
@@ -45,8 +50,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    copies = mixed_documents(docs, quality_weights(spark, base)).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    rows = _with_row_key(docs, "mixing-rows")
+    copies = mixed_documents(rows, quality_weights(spark, base), row="_row").filter("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

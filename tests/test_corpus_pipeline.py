@@ -1,0 +1,35 @@
+"""Corpus stages on documents with missing or repeated ids and without known languages."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+import corpus_pipeline
+from cartelera.llm.mixing import mixed_documents
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _documents(spark, rows):
+    return spark.createDataFrame([(i, t, lang, source, len(t or "")) for i, t, lang, source in rows], SCHEMA)
+
+
+def _texts(n):
+    # Made-up words, for this test only.
+    rng = random.Random(3)
+    return [" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(n)]
+
+
+def test_mix_repeats_rows_with_missing_and_repeated_ids_as_planned(spark, tmp_path):
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    texts = _texts(60)
+    ids = [None] * 20 + [7] * 20 + list(range(100, 120))
+    docs = _documents(spark, [(i, t, "aa", "ab"[n % 2]) for n, (i, t) in enumerate(zip(ids, texts))])
+    found = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect())
+    source = {t: "ab"[n % 2] for n, t in enumerate(texts)}
+    target = {r.source: r.target for r in mixed_documents(docs).collect()}
+    for name in "ab":
+        assert abs(sum(40 * n for t, n in found.items() if source[t] == name) - target[name]) <= 20
+    assert max(found.values()) <= 2
+    assert all(found[t] for t in texts[:40:2])
