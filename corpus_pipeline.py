@@ -29,8 +29,14 @@ def _with_row_key(docs: DataFrame, label: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the corpus."""
-    found = with_languages(docs, learn_languages(docs))
+    """Drop documents without letters and those that resemble no language of the corpus.
+
+    Where no document names its language there is nothing to compare with, and all with a letter stay.
+    """
+    model = learn_languages(docs)
+    if model.network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = with_languages(docs, model)
     return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 

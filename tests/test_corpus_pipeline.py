@@ -33,3 +33,10 @@ def test_mix_repeats_rows_with_missing_and_repeated_ids_as_planned(spark, tmp_pa
         assert abs(sum(40 * n for t, n in found.items() if source[t] == name) - target[name]) <= 20
     assert max(found.values()) <= 2
     assert all(found[t] for t in texts[:40:2])
+
+
+def test_without_known_languages_only_letterless_texts_go(spark):
+    docs = _documents(spark, [(1, "some words", None, "a"), (2, "12 34 !", None, "a"), (3, None, None, "a"), (None, "żółw", None, "a")])
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.text for r in found.collect()} == {"some words", "żółw"}
