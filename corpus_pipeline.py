@@ -41,11 +41,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; those without an id stay."""
-    groups = near_duplicates(docs, width=3, max_distance=3)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    """Keep one row of each near-duplicate group: the one with the smallest id, one without an id only if none has any."""
+    rows = _with_row_key(docs, "near-duplicate-rows")
+    groups = near_duplicates(rows, key="_row", width=3, max_distance=3)
+    named = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

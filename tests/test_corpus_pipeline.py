@@ -40,3 +40,14 @@ def test_without_known_languages_only_letterless_texts_go(spark):
     found = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert found.columns == docs.columns
     assert {r.text for r in found.collect()} == {"some words", "żółw"}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = _texts(4)
+    docs = _documents(spark, [
+        (5, one, "aa", "a"), (5, two, "aa", "a"), (5, two, "aa", "a"), (None, three, "aa", "a"), (None, three, "aa", "b"),
+        (None, four, "aa", "a"), (9, four, "aa", "a"), (8, four, "aa", "a"),
+    ])
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter([(5, one), (5, two), (None, three), (8, four)])
