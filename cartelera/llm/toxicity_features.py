@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartelera.llm.texts import code_points, encode_words, per_row, split_words
+from cartelera.llm.texts import code_points, encode_words, per_row, split_words, text_slices
 
 #: Common insults; more are learned from labelled texts.
 INSULTS = ("idiot", "moron", "loser", "stupid", "scum", "trash", "pathetic", "worthless", "disgusting", "dumb", "clown", "fool")
@@ -39,25 +43,35 @@ def word_forms(plain: pa.Array) -> list[pa.Array]:
     return [plain, *(pc.if_else(pc.greater(size, n), stem, None) for n, stem in zip(STEMS, stems))]
 
 
-def learn_lexicon(texts: pa.Array, toxic: np.ndarray, least_texts: int = 8, least_odds: float = 10.0) -> dict[str, float]:
-    """Words and stems that occur in far more toxic than other texts, with their log odds.
-
-    Stems catch insults that are inflected or joined to other words. :data:`INSULTS` are always included.
-    """
+def form_counts(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """For words and each length of stems: its number, the forms, and how many toxic and other texts hold each."""
     words, rows = split_words(texts)
     codes, distinct = encode_words(words)
-    found = dict.fromkeys(INSULTS, 1.0)
-    for forms in word_forms(plain_words(distinct)):
+    for number, forms in enumerate(word_forms(plain_words(distinct))):
         form, names = encode_words(pc.fill_null(forms, ""))
         pairs = np.unique(rows.astype(np.int64) * (len(names) + 1) + form[codes])
         row, form = pairs // (len(names) + 1), pairs % (len(names) + 1)
-        bad = np.bincount(form, toxic[row], len(names))
-        good = np.bincount(form, 1 - toxic[row], len(names))
-        odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
-        learned = np.flatnonzero((bad >= least_texts) & (odds >= np.log(least_odds)))
-        found.update({names[int(i)].as_py(): float(odds[i]) for i in learned})
-    found.pop("", None)
-    return found
+        yield number, names, np.bincount(form, toxic[row], len(names)), np.bincount(form, 1 - toxic[row], len(names))
+
+
+def learn_lexicon(labelled: DataFrame, n_toxic: float, n_other: float, least_texts: int = 8, least_odds: float = 10.0) -> dict[str, float]:
+    """Words and stems that occur in far more toxic than other texts of ``(text, toxic)``, with their log odds.
+
+    Stems catch insults that are inflected or joined to other words. :data:`INSULTS` are always included.
+    Texts are counted whole, where they lie; only the words found are collected.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            for number, names, bad, good in form_counts(batch.column(0), batch.column(1).to_numpy()):
+                columns = [pa.array(np.full(len(names), number, np.int32)), names, pa.array(bad, pa.float64()), pa.array(good, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, ["number", "form", "bad", "good"])
+
+    counts = labelled.select("text", "toxic").mapInArrow(run, "number int, form string, bad double, good double")
+    counts = counts.filter("form != ''").groupBy("number", "form").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    odds = F.log((F.col("bad") + 0.5) / (n_toxic + 1)) - F.log((F.col("good") + 0.5) / (n_other + 1))
+    learned = counts.filter(F.col("bad") >= least_texts).select("number", "form", odds.alias("odds")).filter(F.col("odds") >= float(np.log(least_odds)))
+    return dict.fromkeys(INSULTS, 1.0) | {r.form: r.odds for r in sorted(learned.collect())}
 
 
 def features(texts: pa.Array, lexicon: dict[str, float]) -> np.ndarray:

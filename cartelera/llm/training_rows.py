@@ -16,23 +16,32 @@ def held_out(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
-def sampled_passages(docs: DataFrame, label: str, rows: int, even: bool, key: str = "doc_id", text: str = "text", seed: int = 5) -> list[tuple[str, object]]:
-    """``(passage, label)`` of about ``rows`` texts, in a fixed order.
+def sampled_rows(docs: DataFrame, label: str, rows: int, even: bool, key: str = "doc_id", text: str = "text", seed: int = 5) -> DataFrame | None:
+    """About ``rows`` rows of ``docs`` with a text and a label, chosen by a hash of their key; None if there is none.
 
-    ``even`` takes as many of each label where there are enough; otherwise labels keep their shares. Rows
-    are chosen by a hash of their key and arrive as one passage of at most :data:`PASSAGE` characters each,
-    so ``rows`` bounds what reaches the driver. Null texts, null labels and empty passages are left out.
+    ``even`` takes as many of each label where there are enough; otherwise labels keep their shares.
     """
     known = docs.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
     if not counts:
-        return []
+        return None
     if even:
         shares = {name: min(1.0, rows / len(counts) / n) for name, n in sorted(counts.items())}
         share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col(label))
     else:
         share = F.lit(min(1.0, rows / sum(counts.values())))
-    chosen = known.filter(uniform(seed, key) < share)
+    return known.filter(uniform(seed, key) < share)
+
+
+def sampled_passages(docs: DataFrame, label: str, rows: int, even: bool, key: str = "doc_id", text: str = "text", seed: int = 5) -> list[tuple[str, object]]:
+    """``(passage, label)`` of about ``rows`` texts, in a fixed order.
+
+    Rows are chosen as by :func:`sampled_rows` and arrive as one passage of at most :data:`PASSAGE` characters
+    each, so ``rows`` bounds what reaches the driver. Null texts, null labels and empty passages are left out.
+    """
+    chosen = sampled_rows(docs, label, rows, even, key, text, seed)
+    if chosen is None:
+        return []
     start = (uniform(seed + 1, key) * F.greatest(F.length(text) - PASSAGE, F.lit(0))).cast("int") + 1
     passages = chosen.select(F.substring(F.col(text), start, F.lit(PASSAGE)).alias("passage"), F.col(label).alias("label"), F.xxhash64(key).alias("order"))
     return [(r.passage, r.label) for r in sorted(passages.collect(), key=lambda r: (r.order, r.passage)) if r.passage]

@@ -147,3 +147,18 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity_scores(test, learn_toxicity(train)).collect()}
     assert len(scores) == 303 and all((scores[i] >= 0.3) == bool(rows[i][3]) for i in range(600, 900)) and scores[900] < 0.3
     assert learn_languages(docs.limit(0)).network is None and learn_toxicity(docs.limit(0)).trees is None
+
+
+def test_toxicity_is_learned_from_one_place_of_long_texts(spark):
+    # Made-up words and a made-up insult, for this test only.
+    rng = random.Random(2)
+    rows = []
+    for i in range(400):
+        words = [rng.choice(["lorem", "ipsum", "dolor", "amet"]) for _ in range(6000)]
+        words[rng.randrange(6000)] = "snorfelig" if i % 4 == 0 else "sit"
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs.filter("doc_id < 300"))
+    assert "snorfelig" in model.lexicon
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs.filter("doc_id >= 300"), model).collect()}
+    assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
