@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartelera.llm.importance import resampled_documents
 from cartelera.llm.language import learn_languages, with_languages
 from cartelera.llm.mixing import mixed_documents
 from cartelera.llm.packing import packed_sequences
+from cartelera.llm.personal_data import KINDS, personal_data
 from cartelera.llm.repetition import repetition_report
 from cartelera.llm.secret_scan import findings_by_document, scan_texts
 from cartelera.llm.sharding import interleaved_shards
@@ -95,3 +97,21 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     placed = interleaved_shards(_table(spark, base, "documents"), SHARDS)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+
+
+def personal_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as ``kind:start:end``."""
+    found = personal_data(_table(spark, base, "documents"))
+    count = lambda at, kind: F.size(F.filter("known", lambda s: s["kind"] == at)).cast("long").alias(f"n_{kind}")
+    name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id", *(count(at, kind) for at, kind in enumerate(KINDS)), F.sha2(listed("known"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("known", "discovered"))).alias("spans"), F.size("discovered").cast("long").alias("n_discovered"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the twentieth part that is drawn by it has a rank."""
+    found = resampled_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

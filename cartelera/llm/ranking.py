@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartelera.sources.tables import staged
+
 #: Buckets of one group. A group of ten billion rows leaves some two million rows to a bucket.
 BUCKETS = 4096
 
@@ -49,3 +51,16 @@ def with_rank(rows: DataFrame, group: list[str], bucket: Column, order: list[str
         join_null_safe(numbered, counts, keys)
         .select(*(c for c in rows.columns if c != "_bucket"), (F.col("_start") + F.col("_number") - 1).alias("rank"), "group_rows")
     )
+
+
+def with_sorted_rank(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Write ``rows`` sorted by ``order`` over many partitions, and add ``rank``, from 1 in that order.
+
+    Rows are dealt into ranges and numbered within them; only one count for each range is summed up.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = staged(ranged.withColumn("_range", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()), "sorted-rows")
+    ranges = ranged.groupBy("_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select("_range", (before - F.col("_first") + 1).alias("_shift"))
+    return ranged.join(ranges, "_range").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"))
