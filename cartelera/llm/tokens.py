@@ -2,7 +2,8 @@
 
 For a tokenizer that drops white space and never joins characters across it, a text's ids are those of
 its words in order. Each distinct word is encoded once and kept, which saves most of the work on natural
-text. Words of common Latin characters go straight to the tokenizer's model; any other word takes the
+text. Frequent words come early and stay; once enough are kept, further ones are encoded for the texts at hand
+and dropped again. Words of common Latin characters go straight to the tokenizer's model; any other word takes the
 tokenizer's full path.
 """
 
@@ -14,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cartelera.llm.texts import encode_words, split_words
@@ -33,12 +35,9 @@ class WordEncoder:
 
     def __init__(self, path: str, keep: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
         self.keep = keep
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.parts: dict[str, list[int]] = {}
         self.ids, self.starts, self.used = np.empty(1 << 16, np.uint32), [0], 0
@@ -47,7 +46,9 @@ class WordEncoder:
         found = self.parts.get(part)
         if found is None:
             mapped = part if part.isascii() else self._bytes(part)
-            found = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(mapped)]
+            found = [t.id for t in self.tokenizer.model.tokenize(mapped)]
+            if len(self.parts) < self.keep:
+                self.parts[part] = found
         return found
 
     def _bytes(self, part: str) -> str:
@@ -70,6 +71,12 @@ class WordEncoder:
         number = self.number[word] = len(self.number)
         return number
 
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids but fewer distinct words: ASCII in lower case, punctuation apart from the word before it."""
+        if any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py() for token in self.added):
+            return texts
+        return pc.ascii_lower(pc.replace_substring_regex(texts, r"([A-Za-z])([,.;:!?])", r"\1 \2"))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids of all texts in order, number of ids of each text)``; null texts have none."""
         numbers, rows = self.number_words(texts)
@@ -85,10 +92,12 @@ class WordEncoder:
         return np.bincount(rows, np.diff(self.starts)[numbers], len(texts)).astype(np.int64)
 
     def number_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The kept number of each word, and its text's row."""
-        if len(self.number) > self.keep:
-            self._forget()
-        words, rows = split_words(texts)
+        """The number of each word, good until the next call, and its text's row."""
+        while len(self.number) > self.keep:
+            self.number.popitem()
+        del self.starts[len(self.number) + 1 :]
+        self.used = self.starts[-1]
+        words, rows = split_words(self._simplified(texts))
         codes, distinct = encode_words(words)
         numbers = [self.number[w] if w in self.number else self._add(w) for w in distinct.to_pylist()]
         return np.array(numbers, np.int64)[codes], rows
