@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cartelera.llm.ranking import with_sorted_rank
 from cartelera.llm.texts import text_slices
+from cartelera.sources.tables import staged
 
 BUCKETS = 10_000
 #: Words in the longest run.
@@ -109,6 +110,7 @@ def resampled_documents(
     gains = bucket_gains(bucket_counts(docs, text), bucket_counts(target, target_text))
     rows = weighted_documents(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), gains, "key")
     rows = rows.withColumn("score", F.col("weight") + gumbel_noise(seed, "key")).withColumn("short", F.col("n_words") < least_words)
-    ranked = with_sorted_rank(rows, [F.col("short"), F.col("score").desc(), F.col("key")])
+    # Written first, as finding the ranges reads all rows once more.
+    ranked = with_sorted_rank(staged(rows, "weighted-documents"), [F.col("short"), F.col("score").desc(), F.col("key")])
     drawn = ranked.filter("NOT short").count() * percent // 100
     return ranked.select(F.col("key").alias(key), "n_words", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
