@@ -11,14 +11,14 @@ from cartelera.llm.mixing import mixed_documents
 from cartelera.llm.packing import packed_sequences
 from cartelera.llm.personal_data import KINDS, personal_data
 from cartelera.llm.repetition import repetition_report
-from cartelera.llm.secret_scan import findings_by_document, scan_texts
+from cartelera.llm.secret_scan import findings_by_document, scan_with_ledger
 from cartelera.llm.sharding import interleaved_shards
 from cartelera.llm.simhash import near_duplicates
 from cartelera.llm.tokens import tokenizer_path
 from cartelera.llm.toxicity import learn_toxicity, toxicity_scores
 from cartelera.llm.training_rows import held_out
 from cartelera.llm.vector_links import linked_vectors
-from cartelera.sources.tables import table_path
+from cartelera.sources.tables import shared_dir, table_path
 
 SHARDS = 24
 LEAST_COSINE = 0.93
@@ -31,10 +31,18 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def secret_findings(spark: SparkSession, base: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and all spans as ``kind:start:end``."""
+def secret_ledger(spark: SparkSession) -> str:
+    """The folder of all secret scans that share a cluster folder."""
+    return f"{shared_dir(spark).rstrip('/')}/secret-ledger"
+
+
+def secret_findings(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans as ``kind:start:end``.
+
+    Texts that the ledger's earlier scans have seen are not scanned again.
+    """
     docs = _table(spark, base, "documents")
-    findings, _ = scan_texts(docs)
+    findings = scan_with_ledger(docs, ledger or secret_ledger(spark))
     found = findings_by_document(docs, findings)
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     span = lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))

@@ -10,6 +10,7 @@ them; running sums over both give each match's place in code points.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartelera.sources.tables import staged
+from cartelera.sources.tables import path_exists, staged
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,24 @@ def scan_texts(versions: DataFrame, text: str = "text", rules: Sequence[SecretRu
     return found.select("address", F.element_at(names, F.col("rule") + 1).alias("rule"), (F.col("end") - F.col("length")).alias("start"), "end"), scanned
 
 
+def scan_with_ledger(versions: DataFrame, folder: str, text: str = "text", rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """All findings of earlier scans and of the texts of ``versions`` that they lack, as by :func:`scan_texts`.
+
+    ``folder`` keeps each scan's findings and ledger rows for the next one. Findings are written first, so a
+    scan that is cut short is made again in full.
+    """
+    spark = versions.sparkSession
+    kinds = {"findings": "address string, rule string, start bigint, end bigint", "scanned": "address string, rule string"}
+    stored = lambda kind: spark.read.schema(kinds[kind]).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(f"{folder}/{kind}")
+    ledger = stored("scanned") if path_exists(spark, f"{folder}/scanned") else None
+    findings, scanned = scan_texts(versions, text, rules, ledger)
+    scan = uuid.uuid4().hex
+    findings.write.parquet(f"{folder}/findings/{scan}")
+    scanned.write.parquet(f"{folder}/scanned/{scan}")
+    current = F.col("rule").isin([r.name for r in rules])
+    return stored("findings").filter(current).distinct()
+
+
 def findings_by_document(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str = "text", rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """``(key, findings)`` for every row of ``docs``: its text's findings by start, then in the rules' order.
 
@@ -106,22 +125,20 @@ def findings_by_document(docs: DataFrame, findings: DataFrame, key: str = "doc_i
 
 
 def redacted_texts(docs: DataFrame, findings: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every found span in ``text`` replaced by ``mask``; overlapping spans are masked as one."""
-    span = F.struct("start", "end")
-    by_text = staged(findings.groupBy(F.col("address").alias("_address")).agg(F.sort_array(F.collect_list(span)).alias("_spans")), "spans-by-text")
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(F.col(text), (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        apart = (s["start"] > state["at"]) | (state["at"] == 0)
-        return F.struct(
-            F.when(apart, F.concat(state["done"], before, F.lit(mask))).otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at"),
-        )
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(F.col(text), (state["at"] + 1).cast("int"), F.length(text)))
-
-    clean = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.aggregate("_spans", start, step, finish))
+    """``docs`` with every found span in ``text`` replaced by ``mask``; overlapping spans are masked as one.
+
+    Null and empty texts and those without findings stay as they are.
+    """
+    # A span opens a mask if it starts after all earlier ones have ended.
+    order = Window.partitionBy("_address").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = findings.withColumnRenamed("address", "_address").withColumn("reached", F.coalesce(reached, F.lit(-1)))
+    spans = spans.withColumn("mask", F.sum((F.col("start") > F.col("reached")).cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = spans.groupBy("_address", "mask").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    by_text = staged(spans.groupBy("_address").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")), "spans-by-text")
+    kept_from = F.concat(F.array(F.lit(0).cast("long")), F.col("_spans.end"))
+    kept_to = F.concat(F.col("_spans.start"), F.array(F.length(text).cast("long")))
+    piece = lambda k: F.substring(F.col(text), (k["a"] + 1).cast("int"), (k["b"] - k["a"]).cast("int"))
+    clean = F.array_join(F.transform(F.arrays_zip(kept_from.alias("a"), kept_to.alias("b")), piece), mask)
     joined = docs.withColumn("_address", text_address(text)).join(by_text, "_address", "left")
-    return joined.withColumn(text, clean).select(*docs.columns)
+    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
