@@ -7,14 +7,15 @@ so a lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.llm.language import UNKNOWN, learn_languages, with_languages
 from cartelera.llm.mixing import mixed_documents
 from cartelera.llm.packing import packed_sequences
-from cartelera.llm.queries import quality_weights
-from cartelera.llm.secret_scan import redacted_texts, scan_texts
+from cartelera.llm.queries import quality_weights, secret_ledger
+from cartelera.llm.secret_scan import redacted_texts, scan_with_ledger
 from cartelera.llm.simhash import near_duplicates
 from cartelera.llm.tokens import tokenizer_path
 from cartelera.sources.tables import staged, table_path
@@ -24,20 +25,28 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def _with_row_key(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a unique ``_row``, written once so that every later scan sees the same keys."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+    """``docs`` with ``_row``, each row's place in its file, which every later scan finds again.
+
+    Rows that do not come straight from Parquet files are written first.
+    """
+    place = F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index"))
+    try:
+        return docs.withColumn("_row", place)
+    except AnalysisException:
+        return staged(docs, label).withColumn("_row", place)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the corpus.
+    """Drop documents without letters, null and empty ones too, and those that resemble no language of the corpus.
 
     Where no document names its language there is nothing to compare with, and all with a letter stay.
     """
     model = learn_languages(docs)
     if model.network is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = with_languages(docs, model)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = with_languages(docs.withColumnsRenamed(own), model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return found.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -50,8 +59,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace every secret by a mask; all documents stay."""
-    findings, _ = scan_texts(docs)
+    """Replace every secret by a mask; all documents stay, null and empty texts as they are."""
+    findings = scan_with_ledger(docs, secret_ledger(spark))
     return redacted_texts(docs, findings).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -63,7 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of all documents in sequences of up to 2,048."""
+    """Token ids of all documents in sequences of up to 2,048; null and empty texts give their end mark alone."""
     return packed_sequences(docs, tokenizer_path(), with_ids=True)
 
 
