@@ -34,7 +34,7 @@ _MES_RE = "|".join(MESES + ["setiembre"])
 _DIA_RE = "|".join(DIAS_SEMANA)
 
 ISO_RE = (
-    r"^(\d{4})-(\d{2})-(\d{2})[t ](\d{2}):(\d{2})(?::(\d{2})(?:[.,]\d+)?)?"
+    r"^(\d{4})-(\d{2})-(\d{2})[t ](\d{2}):(\d{2})(?::(\d{2}(?:[.,]\d+)?))?"
     r"(z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 RSS_RE = (
@@ -44,7 +44,7 @@ RSS_RE = (
 NUMERIC_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s*,?\s*(\d{1,2}):(\d{2})(?:\s*hs)?)?$"
 SPANISH_RE = (
     rf"^(?:(?:{_DIA_RE}),?\s+)?(\d{{1,2}})\s+de\s+({_MES_RE})(?:\s+(?:de|del)\s+(\d{{4}}))?"
-    r"(?:\s*,?\s*(\d{1,2})[:.](\d{2})\s*(?:hs|h|horas)?\.?)?$"
+    r"(?:\s*,?\s*(\d{1,2}):(\d{2})\s*hs)?$"
 )
 
 
@@ -161,7 +161,7 @@ def with_event_date(df: DataFrame, text_col: str, out_col: str, now: dt.datetime
     zero = F.lit(0)
     wall = F.call_function(
         "try_make_timestamp", year, m, d, F.coalesce(num(3), zero), F.coalesce(num(4), zero),
-        F.coalesce(num(5), zero),
+        F.coalesce(F.when(p[5] != "", F.substring(F.translate(p[5], ",", "."), 1, 9).cast("decimal(16,6)")), zero),
     )
     offset = F.coalesce(_offset_minutes(p[6]), F.lit(LOCAL_OFFSET_HOURS * 60))
     instant = wall - F.make_dt_interval(zero, zero, offset, zero)

@@ -94,3 +94,21 @@ def prior_rows(df: DataFrame, keys: list[str], order: list[str], fields: list[st
     both = F.concat(F.col("_before"), F.col("_in"))
     last_n = F.slice(both, F.greatest(F.size(both) - n + 1, F.lit(1)), n)
     return data.withColumn("_prior", last_n).drop(b, "_item", "_in", "_before")
+
+
+def numbered(df: DataFrame, keys: list[str], order: list[str], number: str, total: str | None = None,
+             bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``number``, each row's place among its key's rows from 1, and their ``total`` if named.
+
+    Rows are numbered within (key, time bucket); only one count per bucket is summed over a key.
+    """
+    b = "_bkt"
+    data = df.withColumn(b, _bucket(F.col(order[0]), bucket_seconds))
+    per_key = Window.partitionBy(*keys)
+    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, b, F.coalesce(F.sum("_n").over(per_key.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(per_key).alias("_total"),
+    )
+    data = data.withColumn("_in", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order)))
+    return data.join(counts, [*keys, b]).select(
+        *df.columns, (F.col("_before") + F.col("_in")).alias(number), *([F.col("_total").alias(total)] if total else []))

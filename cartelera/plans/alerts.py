@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartelera.operators import alerts
-from cartelera.sources.tables import new_output_dir, read_table
+from cartelera.operators import alerts, impact
+from cartelera.sources.tables import new_output_dir, read_table, staged
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -36,6 +36,11 @@ def error_incidents(spark: SparkSession, base: str) -> DataFrame:
     return alerts.error_incidents(throttle_alerts(spark, base))
 
 
+def incident_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What users noticed of each error incident, against the time just before it."""
+    return impact.incident_impact(staged(error_incidents(spark, base), "incidents"), read_table(spark, base, "queries_log"))
+
+
 def run_error_alerts(spark: SparkSession, raw: DataFrame, out: str, batch_id: str = "batch") -> DataFrame:
     """The error workflow over one batch of raw events, writing both sinks.
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.operators import catalog as cat
-from cartelera.operators import constraints, graph
+from cartelera.operators import categories, constraints, graph, history, reply_links
+from cartelera.operators.chat import validate_llm_output
 from cartelera.operators.outbox import outbox_rows
-from cartelera.sources.tables import new_output_dir, read_table, shared_dir
+from cartelera.sources.tables import new_output_dir, path_exists, read_table, shared_dir, staged
 
 NOW = cat.DEFAULT_NOW
 
@@ -37,6 +38,37 @@ def _standardized(spark: SparkSession, base: str, now: dt.datetime) -> DataFrame
     return cat.standardize_listings(_t(spark, base, "listings"), now).checkpoint()
 
 
+def event_history(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
+    """Every version of each event's title, date and venue, and when it was valid."""
+    std = cat.standardize_listings(_t(spark, base, "listings"), now)
+    columns = ["id", "link", "titulo", "fecha_iso", "ubicacion", "scraped_at"]
+    return history.event_history(staged(std.select(*columns).filter("link IS NOT NULL"), "listing-states"))
+
+
+def send_notices(notices: DataFrame, now: dt.datetime, out: str) -> None:
+    """Add a message per notice to the outbox under ``out``, unless one for the same chat, link and new date is there."""
+    spark = notices.sparkSession
+    messages = history.notice_messages(notices, now)
+    if path_exists(spark, f"{out}/outbox"):
+        sent = spark.read.schema(messages.schema).parquet(f"{out}/outbox").select("chat_id", "link", "fecha_nueva")
+        messages = messages.join(sent, ["chat_id", "link", "fecha_nueva"], "left_anti").select(*messages.columns)
+    messages.write.mode("append").parquet(f"{out}/outbox")
+
+
+def reschedule_notices(spark: SparkSession, base: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
+    """Chats that were shown an event whose date has moved since; each gets one message in the outbox."""
+    shown = reply_links.reply_links(validate_llm_output(_t(spark, base, "model_replies")))
+    versions = staged(event_history(spark, base, now), "event-history")
+    notices = staged(history.reschedule_notices(versions, shown, now), "reschedule-notices")
+    send_notices(notices, now, out or new_output_dir(spark, "reschedules"))
+    return notices
+
+
+def categorize_listings(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
+    """A category for each listing that has none, learned from the catalog."""
+    return categories.categorize_listings(cat.standardize_listings(_t(spark, base, "listings"), now), _t(spark, base, "eventos"))
+
+
 def parse_event_dates(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
     return cat.parse_event_dates(_t(spark, base, "listings"), now)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartelera.operators import chat, kpis
+from cartelera.operators import chat, kpis, reply_links
 from cartelera.sources.tables import new_output_dir, read_table, shared_dir
 
 NOW = kpis.DEFAULT_NOW
@@ -75,6 +75,11 @@ def validate_llm_output(spark: SparkSession, base: str, marca: str | None = None
     return checked.drop("output")
 
 
+def reply_link_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every event link the model sent, checked against the catalog."""
+    return reply_links.reply_link_audit(chat.validate_llm_output(_t(spark, base, "model_replies")), _t(spark, base, "eventos"))
+
+
 def llm_failure_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     return chat.llm_failure_rate_daily(chat.validate_llm_output(_t(spark, base, "model_replies")))
 

@@ -22,9 +22,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Calendar days of the logs are UTC days, so the session time zone is UTC.
     Local (UTC-3) dates are computed with explicit offsets, never from the
-    session zone.
+    session zone. JSON bodies may repeat a key; the last one counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
