@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.operators import chat, kpis, replies
+from cartelera.operators.defaults import with_table_columns
 from cartelera.sources.tables import new_output_dir, read_table, shared_dir, staged
 
 
@@ -107,3 +108,11 @@ def publish_kpis(spark: SparkSession, log: DataFrame, errors: DataFrame, now, ou
 def kpi_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     return publish_kpis(spark, read_table(spark, base, "queries_log"), read_table(spark, base, "errors_log"),
                         kpis.DEFAULT_NOW, out or new_output_dir(spark, "kpis"))
+
+
+def import_interactions(export: DataFrame) -> DataFrame:
+    """Write an older, narrower interaction log as rows of the full log table and return them.
+
+    They are written before they are used, so that each row keeps the id it was given.
+    """
+    return staged(with_table_columns(export, "queries_log"), "imported-interactions")
