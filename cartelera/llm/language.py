@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cartelera.llm.byte_network import WINDOW, ByteNetwork, pooled, windows
 from cartelera.llm.texts import text_slices
-from cartelera.llm.training_rows import sampled_passages
+from cartelera.llm.training_rows import sampled_windows
 
 UNKNOWN = "und"
 
@@ -35,13 +35,13 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", rows: int = 3200, hidden: int = 8) -> LanguageModel:
-    """Fit a network on about ``rows`` passages, evenly from all languages; no labelled text gives ``und`` only."""
-    sample = sampled_passages(labelled, label, rows, True, key, text)
+    """Fit a network on windows of about ``rows`` whole texts, evenly from all languages; no labelled text gives ``und`` only."""
+    sample = sampled_windows(labelled, label, rows, WINDOW, key, text)
     languages = tuple(sorted({name for _, name in sample}))
     if not languages:
         return LanguageModel((), None)
     network = ByteNetwork(len(languages), hidden)
-    body, owner, length = windows([passage.encode() for passage, _ in sample])
+    body, owner, length = windows([part for part, _ in sample])
     labels = np.array([languages.index(name) for _, name in sample])[owner]
     network.fit(body, labels, (np.arange(WINDOW)[:, None] < length).astype(np.float32))
     return LanguageModel(languages, network)

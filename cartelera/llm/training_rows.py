@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartelera.llm.ranking import uniform
+from cartelera.llm.texts import text_slices
 
-#: Characters of one passage; a sampled text gives one passage from a place of its own.
-PASSAGE = 4000
+#: Windows that one sampled text gives, drawn from all over it.
+WINDOWS_PER_TEXT = 16
 
 
 def held_out(key: str) -> Column:
@@ -33,15 +38,28 @@ def sampled_rows(docs: DataFrame, label: str, rows: int, even: bool, key: str =
     return known.filter(uniform(seed, key) < share)
 
 
-def sampled_passages(docs: DataFrame, label: str, rows: int, even: bool, key: str = "doc_id", text: str = "text", seed: int = 5) -> list[tuple[str, object]]:
-    """``(passage, label)`` of about ``rows`` texts, in a fixed order.
+def sampled_windows(docs: DataFrame, label: str, rows: int, size: int, key: str = "doc_id", text: str = "text", seed: int = 5) -> list[tuple[bytes, object]]:
+    """``(window, label)`` from about ``rows`` texts, as many of each label where there are enough, in a fixed order.
 
-    Rows are chosen as by :func:`sampled_rows` and arrive as one passage of at most :data:`PASSAGE` characters
-    each, so ``rows`` bounds what reaches the driver. Null texts, null labels and empty passages are left out.
+    Tasks cut whole texts into windows of ``size`` bytes and draw up to :data:`WINDOWS_PER_TEXT` of each, so
+    ``rows`` bounds what reaches the driver. Null texts, null labels and empty texts give none.
     """
-    chosen = sampled_rows(docs, label, rows, even, key, text, seed)
+    chosen = sampled_rows(docs, label, rows, True, key, text, seed)
     if chosen is None:
         return []
-    start = (uniform(seed + 1, key) * F.greatest(F.length(text) - PASSAGE, F.lit(0))).cast("int") + 1
-    passages = chosen.select(F.substring(F.col(text), start, F.lit(PASSAGE)).alias("passage"), F.col(label).alias("label"), F.xxhash64(key).alias("order"))
-    return [(r.passage, r.label) for r in sorted(passages.collect(), key=lambda r: (r.order, r.passage)) if r.passage]
+    chosen = chosen.select(F.xxhash64(key, text).alias("order"), F.col(label).alias("label"), F.col(text).alias("text"))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2):
+            owner, found = [], []
+            for at, (order, body) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).cast(pa.binary()).to_pylist())):
+                places = range(0, len(body), size)
+                picked = sorted(random.Random(order).sample(places, min(len(places), WINDOWS_PER_TEXT)))
+                owner += [at] * len(picked)
+                found += [body[start : start + size] for start in picked]
+            owner = pa.array(owner, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(found, pa.binary())], ["order", "label", "part"])
+
+    kind = chosen.schema["label"].dataType.simpleString()
+    drawn = chosen.mapInArrow(draw, f"order long, label {kind}, part binary").collect()
+    return [(bytes(r.part), r.label) for r in sorted(drawn, key=lambda r: (r.order, r.part, str(r.label)))]
