@@ -2,8 +2,8 @@
 
 Vectors are scaled to length one and turned to their principal axes, which leaves cosines as they are and
 puts most of the product into the leading dimensions. Equal vectors become one node with a count. Nodes
-of a label are ordered by their first coordinate and cut into tiles; two tiles are compared unless their
-first coordinates lie too far apart for any link.
+of a label are cut into tiles: into slabs along the first coordinate, and each slab along the second. Two tiles
+are compared unless the boxes around their leading coordinates lie too far apart for any link.
 
 Within a pair of tiles, products of the leading dimensions are summed first. The rest of a product is at
 most the product of the two vectors' remaining lengths, so a pair is given up as soon as its sum and that
@@ -24,7 +24,13 @@ from cartelera.llm.ranking import uniform, unit_bucket, with_rank
 from cartelera.operators.graph import star_components
 from cartelera.sources.tables import staged
 
-TILE = 2048
+#: Vectors of a tile. A vector is sent once to each tile that its own is compared with, so larger tiles mean
+#: fewer copies; a pair of tiles of a few hundred dimensions takes some 100 MB.
+TILE = 8192
+#: Tiles of a slab.
+SLAB = 16
+#: Leading coordinates that the boxes bound.
+BOX = 8
 #: Vectors on which the axes are fitted; they only decide how early a pair is given up.
 AXIS_ROWS = 10_000
 #: Dimensions after which pairs are tested.
@@ -88,19 +94,42 @@ def compare_tiles(pair: pd.DataFrame, least: float) -> pd.DataFrame:
     return found[found["links"] > 0]
 
 
+def with_tiles(nodes: DataFrame) -> DataFrame:
+    """``(label, node, lead, tile)``: the tile of each node by its leading coordinates, numbered within its label."""
+    along = lambda at: F.coalesce(F.try_element_at("lead", F.lit(at)), F.lit(0.0))
+    for name, at, group, size in (("slab", 1, ["label"], TILE * SLAB), ("part", 2, ["label", "slab"], TILE)):
+        nodes = with_rank(nodes.withColumn("place", along(at)), group, unit_bucket((F.col("place") + 1) / 2), ["place", "node"])
+        nodes = nodes.withColumn(name, F.expr(f"rank div {size}")).drop("place", "rank", "group_rows")
+    return nodes.select("label", "node", "lead", (F.col("slab") * SLAB + F.col("part")).alias("tile"))
+
+
+def near_tiles(tiles: DataFrame, least: float) -> DataFrame:
+    """``(label, tile, next)``, tile <= next: pairs of tiles whose boxes are near enough for a link."""
+    sides = range(1, BOX + 1)
+    edge = lambda f, at: f(F.coalesce(F.try_element_at("lead", F.lit(at)), F.lit(0.0)))
+    boxes = tiles.groupBy("label", "tile").agg(*(edge(F.min, i).alias(f"low{i}") for i in sides), *(edge(F.max, i).alias(f"high{i}") for i in sides))
+    boxes = boxes.select("label", "tile", F.array(*(f"low{i}" for i in sides)).alias("low"), F.array(*(f"high{i}" for i in sides)).alias("high"))
+    other = boxes.select("label", F.col("tile").alias("next"), F.col("low").alias("next_low"), F.col("high").alias("next_high"))
+    gap = lambda i: F.greatest(F.col("next_low")[i] - F.col("high")[i], F.col("low")[i] - F.col("next_high")[i], F.lit(0.0))
+    apart = sum((gap(i) * gap(i) for i in range(BOX)), F.lit(0.0))
+    return boxes.join(other, "label").filter((F.col("next") >= F.col("tile")) & (apart <= 2 - 2 * least + SLACK)).select("label", "tile", "next")
+
+
 def linked_vectors(vectors: DataFrame, least: float, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """``(key, n_links, component_id)``: one row per row of ``vectors``.
 
     Vectors link when their labels are equal and their cosine, in double precision, is ``least`` or more.
     ``component_id`` is the smallest key reachable over links. Null, empty and zero vectors, those with null or
-    non-finite parts, and rows without label or key link with nothing. All vectors must have one length;
-    other columns are ignored.
+    non-finite parts, those of another length than most, and rows without label or key link with nothing. Other
+    columns are ignored.
     """
     parts = F.col("vector").cast("array<double>")
     finite = F.forall(parts, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     usable = F.col("key").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite & F.exists(parts, lambda v: v != 0), F.lit(False))
-    rows = rows.withColumn("usable", usable)
+    sizes = rows.filter(usable).groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    common = sizes.orderBy(F.desc("n"), "size").first()
+    rows = rows.withColumn("usable", usable & (F.size("vector") == (common["size"] if common else 0)))
     nodes = rows.filter("usable").groupBy("label", "vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = staged(nodes, "vector-nodes")
 
@@ -117,17 +146,13 @@ def linked_vectors(vectors: DataFrame, least: float, key: str = "vec_id", vector
             found = found / np.linalg.norm(found, axis=1, keepdims=True) @ axes
             ends = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
             turned = pa.ListArray.from_arrays(ends, pa.array(found.ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("label", "node", "copies")), pa.array(found[:, 0]), turned], ["label", "node", "copies", "first", "turned"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("label", "node", "copies")), turned], ["label", "node", "copies", "turned"])
 
     kinds = {f.name: f.dataType.simpleString() for f in nodes.schema}
-    turned = nodes.mapInArrow(turn, f"label {kinds['label']}, node {kinds['node']}, copies long, first double, turned array<double>")
+    turned = nodes.mapInArrow(turn, f"label {kinds['label']}, node {kinds['node']}, copies long, turned array<double>")
     turned = staged(turned, "turned-vectors")
-    ranked = with_rank(turned.select("label", "node", "first"), ["label"], unit_bucket((F.col("first") + 1) / 2), ["first", "node"])
-    tiles = staged(ranked.select("label", "node", "first", F.expr(f"rank div {TILE}").alias("tile")), "vector-tiles")
-    bounds = tiles.groupBy("label", "tile").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    other = bounds.select("label", F.col("tile").alias("next"), F.col("low").alias("next_low"))
-    reach = float(np.sqrt(max(2 - 2 * least, 0))) + SLACK
-    pairs = bounds.join(other, "label").filter((F.col("next") >= F.col("tile")) & (F.col("next_low") - F.col("high") <= reach))
+    tiles = staged(with_tiles(turned.select("label", "node", F.slice("turned", 1, BOX).alias("lead"))), "vector-tiles")
+    pairs = near_tiles(tiles, least)
     sides = F.when(F.col("tile") == F.col("next"), F.array(F.struct(F.col("tile").alias("tile"), F.lit(0).alias("side")))).otherwise(
         F.array(F.struct(F.col("tile").alias("tile"), F.lit(0).alias("side")), F.struct(F.col("next").alias("tile"), F.lit(1).alias("side")))
     )

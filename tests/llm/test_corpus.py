@@ -69,6 +69,20 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, tile):
     assert linked and {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (count[i], groups[i]) for i in range(66)}
 
 
+def test_vectors_of_another_length_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0], 0), (4, [1.0, 0.0, 0.0], 0)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+
+
+def test_far_tiles_are_not_compared(spark):
+    rng = np.random.default_rng(3)
+    centres = np.eye(4)
+    lead = [(n, (centres[n % 4] + 0.01 * rng.normal(size=4)).tolist(), n % 4) for n in range(80)]
+    tiles = spark.createDataFrame(lead, "node long, lead array<double>, tile long").selectExpr("1 AS label", "node", "lead", "tile")
+    assert sorted(tuple(r) for r in vector_links.near_tiles(tiles, 0.93).collect()) == [(1, n, n) for n in range(4)]
+
+
 def reshared(sizes, weights, total, most):
     full = set()
     while True:
