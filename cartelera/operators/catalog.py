@@ -120,6 +120,17 @@ def dedup_listings(valid: DataFrame) -> DataFrame:
     )
 
 
+def unified_events(listings: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per group of links ``(link, grupo)``, from one listing per link.
+
+    Each value is that of the latest listing that has one, ties to the greatest id.
+    """
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("scraped_at", "id", c)))[c].alias(c)
+    every = lambda c: F.sort_array(F.collect_set(c))
+    return listings.join(groups, "link").groupBy("grupo").agg(
+        *map(latest, ["titulo", "fecha_iso", "categoria", "ubicacion", "descripcion"]), every("link").alias("links"), every("fuente").alias("fuentes"))
+
+
 UPDATED_ON_MATCH = ["titulo", "fecha_original", "fecha_iso", "ubicacion", "descripcion"]
 KEPT_ON_MATCH = ["id", "categoria", "fuente", "fuente_tipo"]
 

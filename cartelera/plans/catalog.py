@@ -2,7 +2,8 @@
 
 Jobs that must leave a trace (snapshots, quarantines, warnings, outbox
 messages) write into a fresh folder under the session's shared folder and
-return what they wrote, read back. A new catalog snapshot is always a new
+return what they wrote, read back. Each step replaces its own folder there
+(``origen=<step>`` where several share one), so a rerun repeats nothing. A new catalog snapshot is always a new
 folder, never the one being read.
 """
 
@@ -116,6 +117,14 @@ def cross_source_event_links(spark: SparkSession, base: str, now: dt.datetime =
     return graph.with_component_size(labels, "link")
 
 
+def unified_events(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
+    """Each real event once, with all links and sources that name it."""
+    columns = ["id", "titulo", "fecha_iso", "categoria", "ubicacion", "link", "fuente", "descripcion", "scraped_at"]
+    valid = staged(cat.validate_listings(_standardized(spark, base, now), now).select(*columns), "valid-listings")
+    groups = graph.connected_components(cat.event_link_edges(valid), "link", "key")
+    return cat.unified_events(cat.dedup_listings(valid), groups)
+
+
 def low_yield_warnings_as_errors(warnings: DataFrame) -> DataFrame:
     """Low-yield warnings shaped as error-log rows."""
     return warnings.select(
@@ -132,7 +141,7 @@ def low_yield_sources(spark: SparkSession, base: str, out: str | None = None) ->
         _t(spark, base, "listings"), _t(spark, base, "fuentes"), _t(spark, base, "etl_runs")
     )
     out = out or new_output_dir(spark, "low_yield")
-    low_yield_warnings_as_errors(warnings).write.mode("append").parquet(f"{out}/errors_log")
+    low_yield_warnings_as_errors(warnings).write.mode("overwrite").parquet(f"{out}/errors_log/origen=fuentes")
     return warnings
 
 
@@ -146,8 +155,8 @@ def etl_run_report(spark: SparkSession, base: str, now: dt.datetime = NOW,
     report.write.mode("overwrite").parquet(f"{out}/report")
     written = spark.read.parquet(f"{out}/report")
     text = F.format_string("ETL %s: %s (%d listados, %d validos)", "run_id", "estado", "cantidad", "validos")
-    outbox_rows(written, text, F.coalesce("finished_at", "started_at")).write.mode("append").parquet(
-        f"{out}/outbox"
+    outbox_rows(written, text, F.coalesce("finished_at", "started_at")).write.mode("overwrite").parquet(
+        f"{out}/outbox/origen=corridas"
     )
     return written
 
@@ -231,7 +240,7 @@ def refresh_catalog(spark: SparkSession, listings: DataFrame, eventos: DataFrame
     staged = spark.read.parquet(f"{out}/staged")
 
     warnings = cat.low_yield_sources(listings, fuentes, runs)
-    low_yield_warnings_as_errors(warnings).write.mode("append").parquet(f"{out}/errors_log")
+    low_yield_warnings_as_errors(warnings).write.mode("overwrite").parquet(f"{out}/errors_log/origen=fuentes")
 
     staged.filter(F.col("_suficiente") & (F.size("_razones") > 0)).select(
         "id", "run_id", "link", "fuente", F.col("_razones").alias("razones")
@@ -241,7 +250,7 @@ def refresh_catalog(spark: SparkSession, listings: DataFrame, eventos: DataFrame
     report = cat.etl_run_report(runs, listings, valid_all)
     outbox_rows(report, F.format_string("ETL %s: %s (%d listados, %d validos)", "run_id", "estado",
                                         "cantidad", "validos"),
-                F.coalesce("finished_at", "started_at")).write.mode("append").parquet(f"{out}/outbox")
+                F.coalesce("finished_at", "started_at")).write.mode("overwrite").parquet(f"{out}/outbox/origen=corridas")
 
     batch = cat.dedup_listings(valid_all.filter("_suficiente").select(*cat.LISTING_COLUMNS))
     merged = cat.upsert_catalog(eventos, batch, now)
@@ -263,7 +272,7 @@ def refresh_catalog(spark: SparkSession, listings: DataFrame, eventos: DataFrame
                f"{result.purgados} purgados, {result.total_final} en total")],
         "ts timestamp, texto string",
     )
-    outbox_rows(summary, F.col("texto"), F.col("ts")).write.mode("append").parquet(f"{out}/outbox")
+    outbox_rows(summary, F.col("texto"), F.col("ts")).write.mode("overwrite").parquet(f"{out}/outbox/origen=resumen")
     return result
 
 

@@ -71,7 +71,7 @@ def validate_llm_output(spark: SparkSession, base: str, marca: str | None = None
     """Each model reply or its fallback text; rejected outputs also go to ``errors_log`` under ``out``."""
     checked = chat.validate_llm_output(_t(spark, base, "model_replies"), marca)
     out = out or new_output_dir(spark, "reply_checks")
-    chat.invalid_reply_log_rows(checked).write.mode("append").parquet(f"{out}/errors_log")
+    chat.invalid_reply_log_rows(checked).write.mode("overwrite").parquet(f"{out}/errors_log/origen=respuestas")
     return checked.drop("output")
 
 

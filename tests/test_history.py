@@ -164,3 +164,23 @@ def test_equal_texts_get_equal_categories(spark):
     found = {r.id: (r.categoria, r.confianza) for r in categories.categorize_listings(std, events).collect()}
     assert set(found) == set("abcd") and found["a"] == found["b"] and found["a"][0] == "shows" and found["c"][0] == "deportes"
     assert all(0 <= score <= 1 for _, score in found.values())
+
+
+def test_unified_events_equal_a_loop_over_groups(spark):
+    group = {r.link: r.grupo for r in plans.cross_source_event_links(spark, data_dir()).collect()}
+    members = {}
+    for r in plans.dedup_listings(spark, data_dir()).collect():
+        members.setdefault(group[r.link], []).append(r)
+    expected = []
+    for name, rows in members.items():
+        rows.sort(key=lambda r: (r.scraped_at, r.id), reverse=True)
+        first = [next((r[c] for r in rows if r[c] is not None), None) for c in ("titulo", "fecha_iso", "categoria", "ubicacion", "descripcion")]
+        expected.append((name, *first, sorted(r.link for r in rows), sorted({r.fuente for r in rows})))
+    found = plans.unified_events(spark, data_dir()).collect()
+    assert canon(found) == canon(expected) and any(len(r.links) > 1 for r in found)
+
+
+def test_a_rerun_repeats_no_warning(spark, tmp_path):
+    for _ in range(2):
+        found = plans.low_yield_sources(spark, data_dir(), str(tmp_path)).count()
+        assert spark.read.parquet(f"{tmp_path}/errors_log").count() == found
