@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def fill_absent(rows: DataFrame, table: str, file: str) -> DataFrame:
     of each are looked up in its footer.
     """
     spark = rows.sparkSession
-    held = {r[0]: set(spark.read.parquet(r[0]).columns) for r in rows.select(file).distinct().collect()}
+    held = {r[0]: set(spark.read.parquet(unquote(r[0])).columns) for r in rows.select(file).distinct().collect()}
     for name, value in schemas.DEFAULTS.get(table, {}).items():
         lacking = [path for path, columns in held.items() if name not in columns]
         if lacking:
