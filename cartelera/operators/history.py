@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartelera.functions.dates import utc_to_local
 from cartelera.operators.catalog import DEFAULT_NOW
 from cartelera.operators.sequences import numbered, prior_rows
+from cartelera.sources.tables import staged
 
 #: Listings of one link come days apart; a window holds those of one link and this many seconds.
 BUCKET_SECONDS = 7 * 86_400
@@ -34,7 +35,9 @@ def event_history(std: DataFrame) -> DataFrame:
     for c in state:
         same = same & before[c].eqNullSafe(F.col(c))
     rows = numbered(rows.withColumn("_starts", ~same).drop("_prior", "_titulo"), ["link"], LISTING_ORDER, "_at", "_listings", BUCKET_SECONDS)
-    starts = numbered(rows.filter("_starts"), ["link"], LISTING_ORDER, "version", bucket_seconds=BUCKET_SECONDS)
+    # Both steps read their input more than once.
+    starts = staged(rows.filter("_starts"), "version-starts")
+    starts = staged(numbered(starts, ["link"], LISTING_ORDER, "version", bucket_seconds=BUCKET_SECONDS), "versions")
     later = starts.select("link", (F.col("version") - 1).alias("version"), F.col("scraped_at").alias("hasta"), F.col("_at").alias("_next"))
     return starts.join(later, ["link", "version"], "left").select(
         "link", F.col("version").cast("int").alias("version"), F.col("scraped_at").alias("desde"), "hasta", "titulo", "fecha_iso", "ubicacion",
