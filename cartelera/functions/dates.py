@@ -63,37 +63,20 @@ def local_date(ts: Column) -> Column:
     return F.to_date(utc_to_local(ts))
 
 
-def _is_leap(y: int) -> bool:
-    return y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)
+def _days_in_month(month: Column) -> Column:
+    """Days of a month in a leap year."""
+    return F.when(month == 2, F.lit(29)).when(month.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31))
 
 
-def _days_in_month(month: Column, leap: bool) -> Column:
-    return (
-        F.when(month == 2, F.lit(29 if leap else 28))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
-def _valid_in(year: int, month: Column, day: Column) -> Column:
-    return month.between(1, 12) & (day >= 1) & (day <= _days_in_month(month, _is_leap(year)))
-
-
-def resolve_year(month: Column, day: Column, from_date: dt.date) -> Column:
-    """Year of the first valid (month, day) on or after ``from_date``.
-
-    ``from_date`` is a constant, so the candidate years are literals: this
-    year if the day is still ahead, else next year, and for 29 February the
-    next leap year.
-    """
-    y0 = from_date.year
-    ahead = (month > from_date.month) | ((month == from_date.month) & (day >= from_date.day))
-    leap = next(y for y in range(y0 + 1, y0 + 9) if _is_leap(y))
-    return (
-        F.when(ahead & _valid_in(y0, month, day), F.lit(y0))
-        .when(_valid_in(y0 + 1, month, day), F.lit(y0 + 1))
-        .when((month == 2) & (day == 29), F.lit(leap))
-    )
+def resolve_year(month: Column, day: Column, from_date: Column) -> Column:
+    """Year of the first valid (month, day) on or after ``from_date``; 29 February waits for a leap year."""
+    passed = month * 100 + day < F.month(from_date) * 100 + F.dayofmonth(from_date)
+    first = F.year(from_date) + passed.cast("int")
+    fourth = first + F.pmod(-first, F.lit(4))
+    common_century = (fourth % 100 == 0) & (fourth % 400 != 0)
+    leap = fourth + F.when(common_century, F.lit(4)).otherwise(F.lit(0))
+    valid = month.between(1, 12) & (day >= 1) & (day <= _days_in_month(month))
+    return F.when(valid, F.when((month == 2) & (day == 29), leap).otherwise(first))
 
 
 # Anchored patterns of the accepted formats (input already trimmed, folded to
@@ -116,22 +99,21 @@ def _offset_minutes(tz: Column) -> Column:
     return F.when(tz.isin("z", "gmt", "ut", "utc"), F.lit(0)).when(tz != "", sign * (hh * 60 + mm))
 
 
-def with_event_date(df: DataFrame, text_col: str, out_col: str, now: dt.datetime) -> DataFrame:
+def with_event_date(df: DataFrame, text_col: str, out_col: str, now: dt.datetime | Column) -> DataFrame:
     """Add ``out_col``: the free-text date in ``text_col`` as a UTC instant, or NULL.
 
     Accepts ISO 8601 date-times (with offset: that instant; without: local),
     RSS dates ('Sat, 16 Mar 2024 21:00:00 -0300'), dd/mm/yyyy [HH:MM] and
     '[weekday] D de <mes> [de YYYY][, HH:MM hs]' in local time, ignoring case,
     accents and surrounding white space. A missing year resolves to the next
-    occurrence on or after ``now``'s local date; a missing time is local
-    midnight. Impossible dates and any other text give NULL.
+    occurrence on or after the local date of ``now``, one instant or a column of
+    ``df``; a missing time is local midnight. Impossible dates and any other text give NULL.
 
     Each row runs one anchored rewrite (of the first format that matches)
     into a fixed field layout, then builds the instant with a single
     ``try_make_timestamp``; intermediate columns are staged so the optimizer
     computes them once.
     """
-    now_local = (now + dt.timedelta(hours=LOCAL_OFFSET_HOURS)).date()
     s = F.regexp_replace(fold(utrim(F.col(text_col))), r"\s+", " ")
     staged = df.withColumn("_fecha_s", s)
     fs = F.col("_fecha_s")
@@ -157,7 +139,7 @@ def with_event_date(df: DataFrame, text_col: str, out_col: str, now: dt.datetime
     )
     staged = staged.withColumn("_fecha_m", month).withColumn("_fecha_d", num(2))
     m, d = F.col("_fecha_m"), F.col("_fecha_d")
-    year = F.coalesce(num(0), F.when(k == 4, resolve_year(m, d, now_local)))
+    year = F.coalesce(num(0), F.when(k == 4, resolve_year(m, d, local_date(F.lit(now)))))
     zero = F.lit(0)
     wall = F.call_function(
         "try_make_timestamp", year, m, d, F.coalesce(num(3), zero), F.coalesce(num(4), zero),

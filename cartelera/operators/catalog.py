@@ -56,13 +56,14 @@ def parse_event_dates(listings: DataFrame, now: dt.datetime = DEFAULT_NOW) -> Da
     )
 
 
-def standardize_listings(listings: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def standardize_listings(listings: DataFrame, now: dt.datetime | Column = DEFAULT_NOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform raw listing rows to the catalog columns, one output row per input row.
 
     Text is trimmed (Unicode spaces too), empty becomes NULL, titles and venues
     are cut to 200 characters and descriptions to 500. The category is folded
     (case, padding, accents) and kept only if it is one of the five labels.
-    A missing ``fecha_iso`` is parsed from ``fecha_original``.
+    A missing ``fecha_iso`` is parsed from ``fecha_original``. Columns in ``keep``
+    are carried along; ``now`` may be one of them.
     """
     cat = fold(utrim(F.col("categoria")))
     df = listings.select(
@@ -74,10 +75,10 @@ def standardize_listings(listings: DataFrame, now: dt.datetime = DEFAULT_NOW) ->
         blank_to_null(F.col("link")).alias("link"),
         blank_to_null(F.col("fuente")).alias("fuente"),
         cut(blank_to_null(F.col("descripcion")), MAX_DESCRIPCION).alias("descripcion"),
-        "scraped_at", "fuente_tipo",
+        "scraped_at", "fuente_tipo", *keep,
     )
     parsed = with_event_date(df, "fecha_original", "_parsed", now)
-    return parsed.withColumn("fecha_iso", F.coalesce("fecha_iso", "_parsed")).select(*LISTING_COLUMNS)
+    return parsed.withColumn("fecha_iso", F.coalesce("fecha_iso", "_parsed")).select(*LISTING_COLUMNS, *keep)
 
 
 def rejection_reasons(now: dt.datetime) -> Column:
@@ -91,7 +92,7 @@ def rejection_reasons(now: dt.datetime) -> Column:
     ))
 
 
-def is_valid(now: dt.datetime) -> Column:
+def is_valid(now: dt.datetime | Column) -> Column:
     return (
         F.col("titulo").isNotNull() & F.col("categoria").isNotNull()
         & F.col("link").isNotNull() & F.col("fuente").isNotNull()
@@ -99,7 +100,7 @@ def is_valid(now: dt.datetime) -> Column:
     )
 
 
-def validate_listings(std: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def validate_listings(std: DataFrame, now: dt.datetime | Column = DEFAULT_NOW) -> DataFrame:
     """Standardized listings with the required fields and not already past."""
     return std.filter(is_valid(now))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartelera.operators import catalog as cat
-from cartelera.operators import categories, constraints, graph, history, reply_links
+from cartelera.operators import categories, constraints, graph, history, rebuild, reply_links
 from cartelera.operators.chat import validate_llm_output
 from cartelera.operators.outbox import outbox_rows
 from cartelera.sources.tables import new_output_dir, path_exists, read_table, shared_dir, staged
@@ -177,6 +177,12 @@ def catalog_upsert(spark: SparkSession, base: str, now: dt.datetime = NOW,
     return spark.read.parquet(write_snapshot(merged, out))
 
 
+def catalog_rebuild(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The catalog built anew from the listings of all past runs, as after a loss; written as a new snapshot."""
+    rebuilt = rebuild.rebuild_catalog(_t(spark, base, "listings"), _t(spark, base, "etl_runs"))
+    return spark.read.parquet(write_snapshot(rebuilt, out or new_output_dir(spark, "catalog")))
+
+
 @dataclass
 class PurgeResult:
     snapshot: str

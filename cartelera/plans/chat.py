@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartelera.operators import chat, kpis, reply_links
+from cartelera.operators import chat, kpis, reply_links, traces
 from cartelera.sources.tables import new_output_dir, read_table, shared_dir
 
 NOW = kpis.DEFAULT_NOW
@@ -105,3 +105,8 @@ def metrics_digest(spark: SparkSession, base: str) -> DataFrame:
           ("total_queries", "usuarios_unicos_total", "latencia_promedio_ms", "tasa_exito_pct", "total_repregunas")],
     )
     return r.withColumn("texto", texto)
+
+
+def request_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Every request's messages, model calls and replies in order, to explain an odd or slow reply."""
+    return traces.request_trace(_t(spark, base, "chat_messages"), _t(spark, base, "model_usage"), _t(spark, base, "model_replies"))

@@ -82,6 +82,8 @@ ETL_RUNS = _schema(
     "run_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, trigger STRING"
 )
 
+MODEL_USAGE = _schema("usage_id BIGINT, message_id BIGINT, ts TIMESTAMP, tokens_in INT, tokens_out INT")
+
 TABLES = {
     "eventos": EVENTOS,
     "listings": LISTINGS,
@@ -90,6 +92,7 @@ TABLES = {
     "error_events": ERROR_EVENTS,
     "chat_messages": CHAT_MESSAGES,
     "model_replies": MODEL_REPLIES,
+    "model_usage": MODEL_USAGE,
     "payloads": PAYLOADS,
     "fuentes": FUENTES,
     "etl_runs": ETL_RUNS,
