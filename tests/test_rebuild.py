@@ -4,26 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from cartelera import schemas
 from cartelera.operators import catalog as cat
 from cartelera.operators.rebuild import rebuild_catalog
 from cartelera.plans import catalog as plans
+from cartelera.sources.tables import staged
 from tests.conftest import canon, data_dir
 
 UTC = dt.timezone.utc
 COMPARED = [c for c in cat.EVENT_COLUMNS if c != "id"]
 
 
-def _run_by_run(spark, listings, runs):
-    catalog = spark.createDataFrame([], schemas.EVENTOS)
+def _run_by_run(listings, runs):
+    """A plain loop over the runs; only texts and dates are standardized by the library."""
+    catalog = {}
     for run in sorted(runs.collect(), key=lambda r: (r.started_at, r.run_id)):
-        now = run.started_at.replace(tzinfo=UTC)
-        own = cat.drop_low_yield(listings.filter(listings.run_id == run.run_id))
-        batch = cat.dedup_listings(cat.validate_listings(cat.standardize_listings(own, now), now))
-        rows = cat.purge_past_events(cat.upsert_catalog(catalog, batch, now).drop("_origen"), now).collect()
-        catalog = spark.createDataFrame(rows, schemas.EVENTOS)
-    return catalog
+        now = run.started_at
+        own = cat.standardize_listings(listings.filter(listings.run_id == run.run_id), now.replace(tzinfo=UTC)).collect()
+        sizes = Counter(r.fuente for r in own)
+        for r in sorted(own, key=lambda r: (r.scraped_at, r.id)):
+            if sizes[r.fuente] >= 5 and r.titulo and r.categoria and r.link and r.fuente and not (r.fecha_iso and r.fecha_iso < now):
+                old = catalog.get(r.link)
+                new = r.asDict() | {"scraped_at": now}
+                # Of one run's rows for a link, only the last counts.
+                if old and old["_before"] is not None and old["_run"] == run.run_id:
+                    old = old["_before"] or None
+                kept = {c: old[c] for c in ("categoria", "fuente", "fuente_tipo")} if old else {}
+                catalog[r.link] = new | kept | {"_run": run.run_id, "_before": old or {}}
+        catalog = {k: v for k, v in catalog.items() if not (v["fecha_iso"] and v["fecha_iso"] < now)}
+    return [tuple(v[c] for c in COMPARED) for v in catalog.values()]
 
 
 def test_rebuild_equals_runs_one_after_another(spark):
@@ -40,12 +51,11 @@ def test_rebuild_equals_runs_one_after_another(spark):
             f"id{n:03d}", run_id, rng.choice(["Feria", "Gala", None]), rng.choice(dates), fixed, rng.choice(["shows", " Cultura", "teatro"]),
             rng.choice(["Sala", None]), rng.choice(["a", "b", "c", "d", "e", "f", "g", "h", None]), rng.choice(["x", "x", "x", "y", None]), None,
             starts[0] + dt.timedelta(hours=rng.randrange(9)), rng.choice(["rss", "html"])))
-    listings = spark.createDataFrame(rows + rows[:40], schemas.LISTINGS)
+    listings = staged(spark.createDataFrame(rows + rows[:40], schemas.LISTINGS), "made-up-listings")
     run_rows = spark.createDataFrame(runs, schemas.ETL_RUNS)
-    expected = _run_by_run(spark, listings, run_rows)
-    found = rebuild_catalog(listings, run_rows)
-    assert expected.count() > 3
-    assert canon(found.select(*COMPARED).collect()) == canon(expected.select(*COMPARED).collect())
+    expected = _run_by_run(listings, run_rows)
+    assert len(expected) > 3
+    assert canon(rebuild_catalog(listings, run_rows).select(*COMPARED).collect()) == canon(expected)
 
 
 def test_without_runs_or_listings_the_catalog_is_empty(spark):
@@ -56,8 +66,8 @@ def test_without_runs_or_listings_the_catalog_is_empty(spark):
 
 
 def test_rebuild_is_written_as_a_new_snapshot(spark, tmp_path):
-    first = plans.catalog_rebuild(spark, data_dir("sf0.001"), str(tmp_path))
-    again = plans.catalog_rebuild(spark, data_dir("sf0.001"), str(tmp_path))
+    first = plans.catalog_rebuild(spark, data_dir(), str(tmp_path))
+    again = plans.catalog_rebuild(spark, data_dir(), str(tmp_path))
     assert len(list(tmp_path.glob("snapshot-*"))) == 2
     assert first.columns == cat.EVENT_COLUMNS and first.count() == first.select("link").distinct().count() > 0
     assert canon(first.collect()) == canon(again.collect())
