@@ -5,28 +5,19 @@ secrets are masked, and alerts are throttled to one per workflow-and-node key
 per hour, timed from the last alert emitted. Emitted alerts go to the error
 log and the administrator outbox; silenced ones go nowhere.
 
-The throttle is a recurrence (each decision depends on the last emitted
-alert), which no window or aggregate expresses. It is folded exactly and in
-parallel even for one hot key: rows are range-partitioned by (key, time),
-each partition summarizes where every possible entry state leads, the small
-summaries are chained per key, and each partition is then folded from its
-true entry state by a vectorized ``mapInPandas`` scan.
+The throttle is worked out hour by hour, see :mod:`cartelera.operators.throttle`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartelera.functions.text import WS_CLASS, cut
 from cartelera.operators.catalog import uuid_from
 from cartelera.operators.outbox import DEFAULT_CHAT_ADMIN, outbox_rows
 from cartelera.operators.sequences import sessionize
+from cartelera.operators.throttle import HOUR, hourly_alerts
 
 COOLDOWN_SECONDS = 3600
 MAX_MENSAJE = 300
@@ -71,147 +62,6 @@ def throttle_key(workflow: Column, nodo: Column) -> Column:
 
 THROTTLE_ORDER = ["ts", "execution_id", "mensaje_limpio"]
 
-_THROTTLE_SCHEMA = T.StructType([
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("execution_id", T.StringType()),
-    T.StructField("workflow", T.StringType()),
-    T.StructField("nodo", T.StringType()),
-    T.StructField("mensaje_limpio", T.StringType()),
-    T.StructField("clave", T.StringType()),
-    T.StructField("silenciado", T.BooleanType()),
-    T.StructField("minutos_restantes", T.IntegerType()),
-])
-
-
-def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (run, order), starting each run from its ``_entry`` time.
-
-    A run is one key's rows within one range partition; ``_entry`` is the last
-    alert emitted for the key before the partition (NULL: none). The emitted
-    rows are found by repeated ``searchsorted`` (one step per emitted alert,
-    at most one per hour) and each silenced row reads the last emission before
-    it from a running maximum. State spans Arrow batches; memory is one batch.
-    """
-    cooldown = np.int64(COOLDOWN_SECONDS * 1_000_000)
-    lowest = np.iinfo(np.int64).min
-    seg_key, last = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        seg = pdf["_seg"].to_numpy()
-        entry = pdf["_entry"].to_numpy(dtype="float64", na_value=np.nan)
-        n = len(t)
-        emitted = np.zeros(n, dtype=bool)
-        last_at = np.empty(n, dtype=np.int64)
-        bounds = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1], True])
-        for a, z in zip(bounds[:-1], bounds[1:]):
-            if seg[a] != seg_key:
-                seg_key = seg[a]
-                last = None if np.isnan(entry[a]) else int(pdf["_entry"].iat[a])
-            tt = t[a:z]
-            i = 0 if last is None else int(np.searchsorted(tt, last + cooldown, "left"))
-            while i < z - a:
-                emitted[a + i] = True
-                i = i + int(np.searchsorted(tt[i:], tt[i] + cooldown, "left"))
-            run = np.maximum.accumulate(np.where(emitted[a:z], tt, lowest))
-            if last is not None:
-                run = np.where(run == lowest, last, run)
-            last_at[a:z] = run
-            last = int(run[-1]) if run[-1] != lowest else last
-        minutes = np.floor((cooldown - (t - last_at)) / 60_000_000 + 0.5).astype("int64")
-        out = pdf[["ts", "execution_id", "workflow", "nodo", "mensaje_limpio", "clave"]].copy()
-        out["silenciado"] = ~emitted
-        out["minutos_restantes"] = pd.array(
-            [None if e else int(m) for e, m in zip(emitted, minutes)], dtype="Int32"
-        )
-        yield out
-
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("clave", T.StringType()),
-    T.StructField("_i", T.LongType()),
-    T.StructField("_cand", T.LongType()),
-    T.StructField("_exit", T.LongType()),
-])
-
-
-def _transfer_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per (partition, key) run: for each row that could open the run, the last emission it leads to.
-
-    The run can only be entered at a row of its first hour or at the first
-    row after it (the previous alert is before the run). For every row,
-    ``next`` is the first row at least an hour later; following ``next``
-    from a row gives the run's emissions from there, and the end of that
-    chain (found by pointer jumping) is the run's last emission.
-    """
-    cooldown = np.int64(COOLDOWN_SECONDS * 1_000_000)
-    rows = []
-    carry = None
-    for pdf in batches:
-        carry = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
-        keys = carry["clave"].to_numpy()
-        pid = carry["_pid"].to_numpy()
-        # keep the last (partition, key) run for the next batch: it may continue there
-        last_start = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (pid[1:] != pid[:-1])])[-1]
-        done, carry = carry.iloc[:last_start], carry.iloc[last_start:].reset_index(drop=True)
-        rows.extend(_summarize(done, cooldown))
-    if carry is not None:
-        rows.extend(_summarize(carry, cooldown))
-    if rows:
-        yield pd.DataFrame(rows, columns=_SUMMARY_SCHEMA.names)
-
-
-def _summarize(pdf: pd.DataFrame, cooldown: np.int64) -> list[tuple]:
-    out = []
-    if pdf.empty:
-        return out
-    t_all = pdf["_t"].to_numpy(dtype=np.int64)
-    keys = pdf["clave"].to_numpy()
-    pid = pdf["_pid"].to_numpy()
-    bounds = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (pid[1:] != pid[:-1]), True])
-    for a, z in zip(bounds[:-1], bounds[1:]):
-        tt = t_all[a:z]
-        n = z - a
-        nxt = np.searchsorted(tt, tt + cooldown, "left")
-        ptr = np.where(nxt < n, nxt, np.arange(n))
-        while True:
-            jumped = ptr[ptr]
-            if np.array_equal(jumped, ptr):
-                break
-            ptr = jumped
-        m = int(np.searchsorted(tt, tt[0] + cooldown, "left"))
-        for i in range(min(m + 1, n)):
-            out.append((int(pid[a]), keys[a], i, int(tt[i]), int(tt[ptr[i]])))
-    return out
-
-
-_ENTRY_SCHEMA = T.StructType([
-    T.StructField("_pid", T.IntegerType()),
-    T.StructField("clave", T.StringType()),
-    T.StructField("_entry", T.LongType()),
-])
-
-
-def _chain_entries(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one key's partitions in order and give each the last alert before it."""
-    cooldown = COOLDOWN_SECONDS * 1_000_000
-    pdf = pdf.sort_values(["_pid", "_i"])
-    last = None
-    out = []
-    for pid, grp in pdf.groupby("_pid", sort=True):
-        out.append((int(pid), grp["clave"].iat[0], last))
-        cand = grp["_cand"].to_numpy()
-        if last is None:
-            pick = 0
-        else:
-            hits = np.flatnonzero(cand >= last + cooldown)
-            pick = int(hits[0]) if hits.size else None
-        if pick is not None:
-            last = int(grp["_exit"].iat[pick])
-    return pd.DataFrame(out, columns=_ENTRY_SCHEMA.names).astype({"_entry": "Int64"})
-
 
 def throttle_alerts(redacted: DataFrame) -> DataFrame:
     """Mark rows silenced unless an hour has passed since the key's last emitted alert."""
@@ -219,38 +69,22 @@ def throttle_alerts(redacted: DataFrame) -> DataFrame:
     return throttle_from_keys(keyed)
 
 
-def throttle_from_keys(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The throttle over rows that already carry their ``clave``; exact and parallel per key.
+def throttle_from_keys(keyed: DataFrame) -> DataFrame:
+    """The throttle over rows that already carry their ``clave``.
 
-    1. Range-partition by (clave, ts, execution_id, mensaje_limpio) and sort
-       within partitions, so a hot key spreads over many partitions in time
-       order; the layout is saved with a reliable checkpoint.
-    2. Each partition summarizes, per key, where each possible entry row
-       leads (``_transfer_summaries``): a few rows per (partition, key).
-    3. Per key, the summaries are chained in partition order to find the last
-       alert before each partition (``_chain_entries``).
-    4. Each partition folds its rows from that entry state (``_fold_segments``).
+    Each row looks up its hour's last alert and the one before; of rows equal in time the first in order
+    is the alert. Rows without a time silence nothing and are never silenced.
     """
-    from cartelera.sources.tables import shared_dir
-
-    spark = keyed.sparkSession
-    shared_dir(spark)
-    # Range partitions scale with the cluster's cores, so a hot key spreads over all of them.
-    n = partitions or max(2, 2 * spark.sparkContext.defaultParallelism)
-    order = ["clave", *THROTTLE_ORDER]
-    ranged = (
-        keyed.select("ts", "execution_id", "workflow", "nodo", "mensaje_limpio", "clave",
-                     F.unix_micros("ts").alias("_t"))
-        .repartitionByRange(n, *order).sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
-    summaries = ranged.select("_pid", "clave", "_t").mapInPandas(_transfer_summaries, _SUMMARY_SCHEMA)
-    entries = summaries.groupBy("clave").applyInPandas(_chain_entries, _ENTRY_SCHEMA)
-    runs = ranged.join(entries, ["_pid", "clave"], "left").withColumn(
-        "_seg", F.concat_ws("|", F.col("_pid").cast("string"), F.col("clave")))
-    ordered = runs.repartition(n, "_pid").sortWithinPartitions("_pid", *order)
-    return ordered.mapInPandas(_fold_segments, _THROTTLE_SCHEMA)
+    t = F.unix_micros("ts")
+    rows = keyed.withColumn("block", F.floor(t / HOUR))
+    hours = hourly_alerts(keyed.select("clave", t.alias("t")))
+    in_hour = Window.partitionBy("clave", "block").orderBy(*THROTTLE_ORDER)
+    first = ~F.lag("ts").over(in_hour).eqNullSafe(F.col("ts"))
+    alert = F.coalesce((t == F.col("after")) & first, F.lit(True))
+    since = t - F.when(t >= F.col("after"), F.col("after")).otherwise(F.col("before"))
+    return rows.join(hours, ["clave", "block"], "left").select(
+        "ts", "execution_id", "workflow", "nodo", "mensaje_limpio", "clave", (~alert).alias("silenciado"),
+        F.when(~alert, F.floor((HOUR - since) / 60_000_000 + 0.5).cast("int")).alias("minutos_restantes"))
 
 
 def format_alert(throttled: DataFrame, encabezado: str = DEFAULT_ENCABEZADO) -> DataFrame:

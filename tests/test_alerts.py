@@ -116,8 +116,8 @@ def test_exact_copies_share_a_segment_even_when_cached(spark):
         (t0 + dt.timedelta(minutes=90), False), (t0 + dt.timedelta(minutes=90), True)]
 
 
-def test_throttle_chains_a_hot_key_across_partitions(spark):
-    """A key that never pauses an hour, spread over many range partitions, equals the sequential fold."""
+def test_throttle_of_a_hot_key_equals_the_sequential_fold(spark):
+    """Keys that hardly ever pause an hour, over some weeks; others that pause for days, months and years; times before 1970."""
     import random
 
     rnd = random.Random(7)
@@ -128,9 +128,14 @@ def test_throttle_chains_a_hot_key_across_partitions(spark):
         secs.append(s)
     rows = [(t0 + dt.timedelta(seconds=x), "w", "n", str(i % 50)) for i, x in enumerate(secs)]
     rows += [(t0 + dt.timedelta(seconds=x), "other", "n", "1") for x in secs[::7]]
+    rows += [(t0 + dt.timedelta(seconds=3599 * i), "steady", "n", "1") for i in range(1500)]
+    s = 0
+    for _ in range(300):
+        s += rnd.choice([1, 1800, 3600, 5000, 90_000, 3_000_000, 40_000_000])
+        rows.append((dt.datetime(1969, 6, 1) + dt.timedelta(seconds=s), "rare", "n", "1"))
     red = alerts.redact_secrets(alerts.parse_error_events(_events(spark, rows)))
     keyed = red.withColumn("clave", alerts.throttle_key(red.workflow, red.nodo))
-    got = alerts.throttle_from_keys(keyed, partitions=16).toPandas()
+    got = alerts.throttle_from_keys(keyed).toPandas()
     expected = _brute_force(keyed.toPandas())
     got_rows = sorted(
         ((r.clave, r.ts, r.execution_id, r.mensaje_limpio, r.silenciado,
