@@ -102,7 +102,8 @@ def _per_block(rows: DataFrame, work: Callable, columns: list[str], schema: str)
         if done:
             yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*done)))))
 
-    return rows.repartition("clave", "outer").sortWithinPartitions("clave", "outer", "block", "until").mapInPandas(over, schema)
+    # Hashed here, since Spark drops a repartition by the very columns of a join before it, and may then split a block.
+    return rows.repartition(F.xxhash64("clave", "outer")).sortWithinPartitions("clave", "outer", "block", "until").mapInPandas(over, schema)
 
 
 def hourly_alerts(times: DataFrame) -> DataFrame:

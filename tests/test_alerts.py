@@ -142,3 +142,23 @@ def test_throttle_of_a_hot_key_equals_the_sequential_fold(spark):
           None if pd.isna(r.minutos_restantes) else int(r.minutos_restantes))
          for r in got.itertuples()), key=repr)
     assert got_rows == expected
+
+
+def test_throttle_when_joins_change_their_plan_at_run_time(spark):
+    """Joins planned by sorting that turn out small leave rows where they were read; hours must stay whole all the same."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(t0 + dt.timedelta(seconds=700 * i), f"w{i % 3}", "n", "1") for i in range(3000)]
+    red = alerts.redact_secrets(alerts.parse_error_events(_events(spark, rows))).repartition(8)
+    keyed = red.withColumn("clave", alerts.throttle_key(red.workflow, red.nodo))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = alerts.throttle_from_keys(keyed).toPandas()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    alerted = {(r.clave, r.ts) for r in got.itertuples() if not r.silenciado}
+    assert len(got) == len(rows)
+    assert alerted == {(clave, ts) for clave, ts, _, _, silenced, _ in _brute_force(keyed.toPandas()) if not silenced}
