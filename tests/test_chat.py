@@ -187,3 +187,18 @@ def test_match_equals_brute_force(spark):
     """).fetchall()
     expected = {mid: list(links) for mid, links in rows}
     assert got == expected
+
+
+def test_requests_of_the_same_events_share_one_text(spark):
+    matches = spark.createDataFrame([(i, ["a", "b"], 2) for i in range(50)] + [(50, ["b"], 1), (51, [], 0)],
+                                    "message_id bigint, links array<string>, n int")
+    assert sorted((r._pos, r.link) for r in chat.shown_events(matches).collect()) == [(0, "a"), (0, "b"), (1, "b")]
+
+
+def test_buffer_goes_on_over_hours_without_joins(spark):
+    # Made-up messages: one request from before one hour to after the next, then one of its own.
+    seconds = [*range(3590, 7210, 5), 7300]
+    valid = chat.valid_messages(_messages(spark, [(i, "c", s, str(i)) for i, s in enumerate(seconds)]))
+    out = chat.debounce_messages(valid)
+    assert [(r.message_id, r.n_mensajes) for r in out.orderBy("ts").collect()] == [(723, 724), (724, 1)]
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
