@@ -1,7 +1,8 @@
 """What users noticed of error incidents, from the interaction log.
 
 Intervals and interactions meet in time buckets. Whole days and hours inside an interval are read from sums
-by bucket and chat; only its two ends are compared with single interactions.
+by bucket and chat; only its two ends are compared with single interactions. A bucket's interactions are dealt
+over several parts, as there are only so many days and hours however busy they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from cartelera.functions.numeric import ratio_pct
 HOUR = 3_600_000_000
 #: An incident ends with an hour of quiet.
 QUIET = "INTERVAL 1 HOUR"
+#: Parts of a bucket's interactions; each meets all intervals of the bucket.
+PARTS = 16
 
 
 def _buckets(level: int, first: Column, end: Column) -> Column:
@@ -34,7 +37,8 @@ def interactions_in_intervals(log: DataFrame, intervals: DataFrame) -> DataFrame
     sums = lambda df, level, bucket: df.groupBy(bucket.alias("bucket"), "chat_id").agg(F.sum("ok").alias("ok"), F.sum("n").alias("n")).select(
         F.lit(level).alias("level"), "bucket", F.lit(None).cast("long").alias("at"), "chat_id", "ok", "n")
     hours = sums(rows, 1, F.col("bucket"))
-    pieces = rows.unionByName(hours).unionByName(sums(hours, 2, F.floor(F.col("bucket") / 24)))
+    pieces = rows.unionByName(hours).unionByName(sums(hours, 2, F.floor(F.col("bucket") / 24))) \
+        .withColumn("part", F.pmod(F.xxhash64("chat_id", "at"), F.lit(PARTS)).cast("int"))
 
     begin, end = F.unix_micros("desde"), F.unix_micros("hasta")
     first, last = F.ceil(begin / HOUR), F.floor(end / HOUR)
@@ -43,19 +47,24 @@ def interactions_in_intervals(log: DataFrame, intervals: DataFrame) -> DataFrame
     rest, resume = (F.when(days_end > day, d * 24).otherwise(last) for d in (day, days_end))
     ends = F.array_distinct(F.concat(_buckets(0, F.floor(begin / HOUR), first), _buckets(0, last, F.ceil(end / HOUR))))
     wanted = F.concat(_buckets(2, day, days_end), _buckets(1, first, rest), _buckets(1, resume, last), ends)
-    spans = intervals.filter("hasta > desde").withColumn("_piece", F.explode(wanted)).select("*", "_piece.*").drop("_piece")
+    spans = intervals.filter("hasta > desde").withColumn("_piece", F.explode(wanted)).select("*", "_piece.*").drop("_piece") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     inside = (F.col("level") > 0) | ((F.col("at") >= F.unix_micros("desde")) & (F.col("at") < F.unix_micros("hasta")))
-    return spans.join(pieces, ["level", "bucket"]).filter(inside).groupBy(*intervals.columns, "chat_id").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
+    return spans.join(pieces, ["level", "bucket", "part"]).filter(inside).groupBy(*intervals.columns, "chat_id").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
 
 
 def incident_impact(incidents: DataFrame, queries_log: DataFrame) -> DataFrame:
-    """Interactions, chats and success rate during each incident and in the equally long time before it."""
+    """Interactions, chats and success rate during each incident and in the equally long time before it.
+
+    Chats are told apart only during incidents; of the time before, sums are enough.
+    """
     until = F.col("fin") + F.expr(QUIET)
     incidents = incidents.select("clave", "inicio", "fin")
     during = incidents.select("clave", "inicio", F.lit(True).alias("durante"), F.col("inicio").alias("desde"), until.alias("hasta"))
     before = incidents.select("clave", "inicio", F.lit(False).alias("durante"), (F.col("inicio") - (until - F.col("inicio"))).alias("desde"), F.col("inicio").alias("hasta"))
     log = queries_log.filter(F.col("es_comando") == F.lit(False)).select("ts", "chat_id", F.coalesce(F.col("eventos_devueltos") > 0, F.lit(False)).alias("ok"))
-    chats = interactions_in_intervals(log, during.unionByName(before))
+    chats = interactions_in_intervals(log, during).unionByName(
+        interactions_in_intervals(log.withColumn("chat_id", F.lit(None).cast("string")), before))
     only = lambda side, c: F.sum(F.when(F.col("durante") == side, F.col(c)))
     felt = chats.groupBy("clave", "inicio").agg(
         only(True, "n").alias("n"), only(True, "ok").alias("ok"), F.count(F.when(F.col("durante"), F.col("chat_id"))).alias("chats"),
