@@ -16,6 +16,8 @@ from cartelera.llm.texts import text_slices
 from cartelera.llm.training_rows import sampled_windows
 
 UNKNOWN = "und"
+#: Bytes of text judged at once: cutting them into windows takes some twenty times as much memory.
+JUDGED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     at, names = docs.columns.index(text), [*docs.columns, "lang_pred", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, at):
+        for batch in text_slices(batches, at, JUDGED_BYTES):
             found, scores = model.predict(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names)
 
